@@ -93,10 +93,14 @@ class Study:
 
     # ---- split, tokens, vocabulary ------------------------------------
     def split(self) -> DataFrame:
-        """Train/test assignment of every labelled post (stored)."""
+        """Labelled posts with their train/test assignment (stored).
+
+        The split keeps every labelled column, so later steps (tokens,
+        folds, features) derive from these rows without joining back.
+        """
         p = self.params
         return self.store.get("split", lambda: sampling.stratified_split(
-            self.labelled_posts().select("post_id", "label"), p.test_share, p.seed))
+            self.labelled_posts(), p.test_share, p.seed))
 
     def lookups(self) -> Lookups:
         if self._lookups is None:
@@ -106,12 +110,9 @@ class Study:
         return self._lookups
 
     def post_tokens(self) -> DataFrame:
-        """Clean tokens of every labelled post with its label and split (stored)."""
-        def build():
-            posts = (self.labelled_posts().select("post_id", "text")
-                     .join(self.split(), "post_id"))
-            return add_clean_tokens(posts, self.lookups()).drop("text")
-        return self.store.get("post_tokens", build)
+        """Split posts with their clean tokens (stored)."""
+        return self.store.get("post_tokens",
+                              lambda: add_clean_tokens(self.split(), self.lookups()))
 
     def train_tokens(self) -> DataFrame:
         """Token rows of training posts: post_id, label, pos, term."""
@@ -134,11 +135,10 @@ class Study:
             self.term_counts(), self.params.vocabulary_size))
 
     def folds(self) -> DataFrame:
-        """Cross-validation fold of every training post (stored)."""
+        """Training posts with their cross-validation fold (stored)."""
         def build():
-            train = (self.split().where(F.col("split") == "train")
-                     .join(self.labelled_posts().select("post_id", "shifted_at"), "post_id"))
-            return sampling.assign_folds(train, self.params.n_folds).select("post_id", "label", "fold")
+            train = self.split().where(F.col("split") == "train")
+            return sampling.assign_folds(train, self.params.n_folds)
         return self.store.get("folds", build)
 
     # ---- summaries ----------------------------------------------------
@@ -273,7 +273,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five stratified, time-ordered folds of the training posts (stored)."""
-    return Study(spark, data_dir).folds()
+    return Study(spark, data_dir).folds().select("post_id", "label", "fold")
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
