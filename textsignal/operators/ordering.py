@@ -83,3 +83,31 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], key: str,
 
     helpers = [c for c in work.columns if c.startswith("_") and c not in df.columns]
     return work.drop(*helpers)
+
+
+def max_before(df: DataFrame, key: str, value: str, out_col: str = "prior_max",
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add the largest ``value`` among rows whose ``key`` is strictly smaller.
+
+    ``key`` must be an integral column (for instance microseconds). Rows are
+    cut into range buckets of ``key``; within a bucket a range window gives
+    the maximum over strictly smaller keys, and a small per-bucket table
+    carries the maximum of all earlier buckets. Equal keys always share a
+    bucket, so "strictly smaller" holds across bucket edges too.
+    """
+    n = df.count()
+    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    if n_buckets > 1:
+        fractions = [i / n_buckets for i in range(1, n_buckets)]
+        bounds = df.agg(F.percentile_approx(key, fractions, 10_000)).first()[0]
+        work = df.withColumn("_bucket", F.size(F.filter(
+            F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(key))))
+    else:
+        work = df.withColumn("_bucket", F.lit(0))
+    per_bucket = work.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
+    within = Window.partitionBy("_bucket").orderBy(F.col(key)).rangeBetween(Window.unboundedPreceding, -1)
+    out = (work.join(F.broadcast(carried), "_bucket")
+               .withColumn(out_col, F.greatest(F.max(value).over(within), F.col("_carry"))))
+    return out.drop("_bucket", "_carry")

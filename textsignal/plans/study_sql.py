@@ -352,3 +352,72 @@ t AS (SELECT * FROM (VALUES
   ('withheld_in_countries', 'array<string>', 16),
   ('ingested_at', 'timestamp', 17)) v("column", "type", i))
 SELECT t."column", t."type", c.rows, c.nn[t.i + 1] AS non_null FROM t, c"""
+
+# Streaming jobs: one row per post id (its first arrival), labelled like the
+# batch job; hourly counts drop a row posted more than 70 days before the
+# latest posting time among rows that arrived strictly earlier.
+_STREAM_LABELLED = r"""
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(created_at,
+      '(?i)(mon|tue|wed|thu|fri|sat|sun) (jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}')
+    THEN try_strptime(lower(substr(created_at, 5)), '%b %d %H:%M:%S +0000 %Y') END AS posted_at
+  FROM post_archive
+),
+firsts AS (
+  SELECT post_id, account_id, posted_at AS created_at, text FROM parsed
+  WHERE posted_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingested_at) = 1
+),""" + _DAY_LABELS + r""",
+kept AS (
+  SELECT *, created_at + INTERVAL 3 HOUR AS shifted_at,
+         CAST(timezone('America/New_York', timezone('UTC', created_at + INTERVAL 3 HOUR)) AS DATE) AS ny_date
+  FROM firsts
+  WHERE text IS NOT NULL AND NOT regexp_matches(text, '@[^\n]*:')
+),
+vlx AS (SELECT trade_date, label FROM day_labels WHERE symbol = 'VLX'),
+labelled AS (
+  SELECT k.*, v.trade_date AS label_date, v.label
+  FROM kept k ASOF JOIN vlx v ON k.ny_date >= v.trade_date
+  WHERE k.shifted_at >= TIMESTAMP '2015-06-16 00:00:00'
+)"""
+
+STREAMING_LABEL_POSTS_SQL = "WITH" + _STREAM_LABELLED + r"""
+SELECT post_id, account_id, created_at, shifted_at, text, label_date, label FROM labelled"""
+
+STREAMING_STYLE_COUNTS_BY_LABEL_SQL = "WITH" + _STREAM_LABELLED + r""",
+styled AS (
+  SELECT *,
+    CAST(len(list_filter(regexp_split_to_array(text, '[^\p{L}\p{N}\p{M}\p{Pc}]+'),
+                         lambda x: regexp_full_match(x, '[A-Z]+'))) AS INTEGER) AS all_caps,
+    CAST(length(text) - length(replace(text, '!', '')) AS INTEGER) AS exclamations,
+    CAST(length(text) - length(replace(text, '#', '')) AS INTEGER) AS hashtags,
+    CAST(len(regexp_extract_all(text, '@[^\t\n\x0B\f\r\x{85}\pZ]')) AS INTEGER) AS mentions,
+    CAST(len(list_filter(regexp_split_to_array(text, '[^\p{L}\p{N}\p{M}\p{Pc}]+'),
+                         lambda x: regexp_full_match(x, '[A-Za-z]+'))) AS INTEGER) AS words
+  FROM labelled
+)
+SELECT label, count(*) AS posts, sum(all_caps)::BIGINT AS all_caps,
+       sum(exclamations)::BIGINT AS exclamations, sum(hashtags)::BIGINT AS hashtags,
+       sum(mentions)::BIGINT AS mentions, sum(words)::BIGINT AS words
+FROM styled GROUP BY label"""
+
+STREAMING_HOURLY_COUNTS_SQL = r"""
+WITH parsed AS (
+  SELECT post_id, account_id, epoch_us(ingested_at) AS arrival,
+    CASE WHEN regexp_full_match(created_at,
+      '(?i)(mon|tue|wed|thu|fri|sat|sun) (jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}')
+    THEN try_strptime(lower(substr(created_at, 5)), '%b %d %H:%M:%S +0000 %Y') END AS created
+  FROM post_archive
+),
+ok AS (SELECT * FROM parsed WHERE created IS NOT NULL),
+bounded AS (
+  SELECT *, max(created) OVER (ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM ok
+),
+on_time AS (
+  SELECT * FROM bounded WHERE prior IS NULL OR created >= prior - INTERVAL 70 DAY
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY arrival) = 1
+)
+SELECT account_id, date_trunc('hour', created) AS hour_start, count(*) AS posts
+FROM on_time GROUP BY 1, 2"""
