@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 _SCHEMA = "blob binary, n long"
 
+# Up to this many partitions the partial arrays go straight to the driver.
+DIRECT_PARTITIONS = 64
+
 
 def _pack(arr: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"blob": [np.ascontiguousarray(arr, dtype="float64").tobytes()],
@@ -46,9 +49,13 @@ def partition_sum(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray],
         return _pack(total)
 
     partials = df.mapInPandas(per_partition, _SCHEMA)
-    groups = max(1, int(math.isqrt(max(df.rdd.getNumPartitions(), 1))))
-    reduced = (partials.withColumn("_g", F.spark_partition_id() % groups)
-               .groupBy("_g").applyInPandas(lambda g: merge(g), _SCHEMA))
+    n_parts = df.rdd.getNumPartitions()
+    if n_parts <= DIRECT_PARTITIONS:
+        reduced = partials
+    else:
+        groups = max(1, int(math.isqrt(n_parts)))
+        reduced = (partials.withColumn("_g", F.spark_partition_id() % groups)
+                   .groupBy("_g").applyInPandas(merge, _SCHEMA))
     total = np.zeros(size)
     for row in reduced.collect():
         total += np.frombuffer(row["blob"], dtype="float64")

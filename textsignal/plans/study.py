@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from textsignal.operators import evaluation as ev
 from textsignal.operators import ingest, labels, sampling, summaries, vocabulary
 from textsignal.operators.textclean import Lookups, add_clean_tokens
-from textsignal.session import work_root
+from textsignal.session import ship_package, work_root
 from textsignal.sources.sinks import TableStore, write_report
 from textsignal.sources.tables import InputTables
 
@@ -53,6 +53,7 @@ class Study:
                  work_dir: str | None = None):
         # Day boundaries and hour buckets below are UTC wall-clock values.
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        ship_package(spark)
         self.spark = spark
         self.params = params or StudyParams()
         self.inputs = InputTables(spark, data_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -72,3 +73,27 @@ def work_root(spark: SparkSession, data_dir: str) -> str:
     base = override or os.path.join(checkpoint_dir(spark), "textsignal")
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return os.path.join(base, key)
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the application.
+
+    Arrow-batched UDFs and ``mapInPandas`` jobs run package code on the
+    executors. The package is zipped once per application and added with
+    ``addPyFile``, which copies it to every executor; set
+    ``spark.textsignal.shipPackage=false`` when it is installed there already.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    if spark.conf.get("spark.textsignal.shipPackage", "true").lower() == "false":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="textsignal-code-")
+    archive = shutil.make_archive(os.path.join(out, "textsignal"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="textsignal")
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
