@@ -76,6 +76,59 @@ def moments(df: DataFrame, features: str = "features") -> Moments:
     return Moments(n, mean * n, gram)
 
 
+def sparse_moments(posts: DataFrame, layout: FeatureLayout) -> Moments:
+    """Gramian, sums and count of the posts' feature rows, from their sparse entries.
+
+    Each post has a few non-zero features (its base counts and the
+    vocabulary words it uses). Every task forms the products of each row's
+    non-zero pairs and bins them into a width-by-width array with
+    ``bincount``; the per-task arrays are summed across the cluster.
+    """
+    from textsignal.operators.distributed import partition_sum
+
+    base_cols = list(layout.before) + list(BASE_AFTER_WORDS)
+    names = layout.names
+    base_idx = np.array([names.index(c) for c in base_cols])
+    off = layout.term_offset()
+    term_index = {t: off + i for i, t in enumerate(layout.terms)}
+    d = layout.width
+
+    def partial(batch: pd.DataFrame) -> np.ndarray:
+        base = batch[base_cols].to_numpy(dtype="float64")
+        pair_idx, pair_w = [], []
+        sums = np.zeros(d)
+        for r in range(len(batch)):
+            entries: dict[int, float] = {}
+            for j, v in zip(base_idx, base[r]):
+                if v != 0:
+                    entries[int(j)] = v
+            tokens = batch["tokens"].iat[r]
+            if tokens is not None:
+                for t in tokens:
+                    k = term_index.get(t)
+                    if k is not None:
+                        entries[k] = entries.get(k, 0.0) + 1.0
+            if not entries:
+                continue
+            ix = np.fromiter(entries.keys(), dtype=np.int64)
+            vals = np.fromiter(entries.values(), dtype="float64")
+            sums[ix] += vals
+            pair_idx.append((ix[:, None] * d + ix[None, :]).ravel())
+            pair_w.append(np.outer(vals, vals).ravel())
+        gram = np.zeros(d * d)
+        if pair_idx:
+            gram = np.bincount(np.concatenate(pair_idx), weights=np.concatenate(pair_w),
+                               minlength=d * d)
+        return np.concatenate([[len(batch)], sums, gram])
+
+    cols = posts.select("tokens", *[F.col(c).cast("double") for c in base_cols])
+    flat = partition_sum(cols, partial, (1 + d + d * d,))
+    n = int(round(flat[0]))
+    if n == 0:
+        raise ValueError("cannot take moments of an empty row set")
+    return Moments(n, flat[1:1 + d], flat[1 + d:].reshape(d, d))
+
+
 @dataclass
 class SvdProjection:
     """Scaling factors and the top right singular vectors (columns of ``vectors``)."""
@@ -142,7 +195,11 @@ def project_column(weights: np.ndarray, layout: FeatureLayout) -> Column:
             idx = flat.map(term_index)
             rows = np.repeat(np.arange(n), lengths)
             keep = idx.notna().to_numpy()
-            np.add.at(out, rows[keep], weights[idx[keep].astype(int).to_numpy()])
+            if keep.any():
+                kept_rows = rows[keep]
+                contrib = weights[idx[keep].astype(int).to_numpy()]
+                uniq, starts = np.unique(kept_rows, return_index=True)
+                out[uniq] += np.add.reduceat(contrib, starts, axis=0)
         return pd.Series(list(out))
 
     return project(F.col("tokens"), F.struct(*[F.col(c).cast("double") for c in base_cols]))

@@ -22,7 +22,7 @@ from textsignal.operators import sampling, summaries
 from textsignal.operators.features import (
     BASE_AFTER_WORDS, CLUSTER_COLUMNS, ClusterFeature, FeatureLayout, PopulationScaler,
     add_cluster_indicators, assemble, layout_for)
-from textsignal.operators.svd import Moments, SvdProjection, moments
+from textsignal.operators.svd import Moments, SvdProjection, sparse_moments
 from textsignal.plans.study import Study
 from textsignal.sources.sinks import try_read
 
@@ -42,7 +42,7 @@ def logistic(c: float, n: int, l1_ratio: float = 0.0, features: str = "features"
     """
     return LogisticRegression(featuresCol=features, labelCol="label", regParam=1.0 / (c * n),
                               elasticNetParam=l1_ratio, standardization=False, maxIter=max_iter,
-                              tol=1e-9, family="binomial")
+                              tol=1e-6, family="binomial")
 
 
 def predictions_of(model, df: DataFrame, name: str) -> DataFrame:
@@ -139,9 +139,11 @@ class ModelStudy:
     def fold_moments(self) -> dict[int, Moments]:
         """Gramian moments of each fold's training rows (one pass per fold)."""
         if self._moments is None:
-            train = self.train().select("fold", "features").cache()
+            train = self.model_frame().where(F.col("split") == "train").cache()
             folds = range(self.study.params.n_folds)
-            self._moments = {f: moments(train.where(F.col("fold") == f)) for f in folds}
+            layout = self.layout(True)
+            self._moments = {f: sparse_moments(train.where(F.col("fold") == f), layout)
+                             for f in folds}
             train.unpersist()
         return self._moments
 
