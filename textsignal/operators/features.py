@@ -99,11 +99,15 @@ class PopulationScaler:
     def factors(self) -> np.ndarray:
         return 1.0 / self.std
 
+    def transformer(self, features: str = "features", out_col: str = "scaled") -> ElementwiseProduct:
+        """The scaling as an MLlib stage, which can be saved and loaded with the model."""
+        return ElementwiseProduct(scalingVec=Vectors.dense(self.factors), inputCol=features,
+                                  outputCol=out_col)
+
     def transform(self, df: DataFrame, features: str = "features",
                   out_col: str = "scaled") -> DataFrame:
         """Scale without centring, so sparse vectors stay sparse."""
-        return ElementwiseProduct(scalingVec=Vectors.dense(self.factors), inputCol=features,
-                                  outputCol=out_col).transform(df)
+        return self.transformer(features, out_col).transform(df)
 
 
 def linear_score(weights: np.ndarray, layout: FeatureLayout) -> Column:

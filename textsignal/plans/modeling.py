@@ -167,6 +167,8 @@ class ModelStudy:
         model = logistic(1.0, scaler.count, features="scaled").fit(scaled)
         train.unpersist()
         model.write().overwrite().save(self.store.path("models/logistic_baseline"))
+        scaler.transformer().write().overwrite().save(
+            self.store.path("models/logistic_baseline_scaling"))
         return model, scaler
 
     def svd_logistic(self, rank: int):

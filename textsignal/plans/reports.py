@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textsignal.operators import evaluation as ev
 from textsignal.operators import summaries, vocabulary
-from textsignal.plans import modeling, study, tuning
+from textsignal.plans import ensemble, modeling, study, tuning
 from textsignal.plans.study import Study
 from textsignal.sources.sinks import try_read, write_report
 
@@ -52,8 +52,8 @@ def exploratory_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The study's classifiers whose test predictions a full run produces.
-RUN_MODELS = ("logistic_baseline", "logistic_svd", "decision_tree", "random_forest",
-              "adaboost", "gradient_boosting")
+RUN_MODELS = ("logistic_baseline", "logistic_svd", "elastic_net", "decision_tree",
+              "random_forest", "adaboost", "gradient_boosting", "soft_vote")
 
 
 def signal_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,8 @@ def signal_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "random_forest": tuning.random_forest_search,
         "adaboost": tuning.adaboost_search,
         "gradient_boosting": tuning.gradient_boosting_search,
+        "elastic_net": tuning.elastic_net_search,
+        "soft_vote": ensemble.soft_vote_ensemble,
     }
     for name, job in steps.items():
         if try_read(spark, st.store.path(f"predictions/{name}")) is None:

@@ -70,7 +70,14 @@ def work_root(spark: SparkSession, data_dir: str) -> str:
     jobs over the same inputs reuse each other's stored tables.
     """
     override = spark.conf.get("spark.textsignal.workDir", None)
-    base = override or os.path.join(checkpoint_dir(spark), "textsignal")
+    if not override:
+        # The context's checkpoint folder carries a per-application id; the
+        # configured shared folder does not, so a restarted application
+        # finds the tables an earlier one stored.
+        fallback = checkpoint_dir(spark)
+        override = os.path.join(spark.conf.get("spark.checkpoint.dir", None) or fallback,
+                                "textsignal")
+    base = override
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return os.path.join(base, key)
 
