@@ -12,13 +12,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsignal.operators import evaluation as ev
-from textsignal.operators import sampling, summaries
+from textsignal.operators import sampling, silhouette, summaries
 from textsignal.operators.features import (
     BASE_AFTER_WORDS, CLUSTER_COLUMNS, ClusterFeature, FeatureLayout, PopulationScaler,
     add_cluster_indicators, assemble, layout_for)
@@ -261,6 +262,39 @@ def cluster_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.coalesce("label_1", F.lit(0)).cast("long").alias("label_1")))
 
 
+SILHOUETTE_KS = tuple(range(2, 11))
+
+
+def silhouette_sweep(spark: SparkSession, data_dir: str, ks=SILHOUETTE_KS) -> DataFrame:
+    """Mean Euclidean silhouette of seeded k-means fits of the training posts, per k (stored).
+
+    Features are the standardized base features the cluster feature uses;
+    every k is fitted on the same scaled rows, and one tiled pass over all
+    point pairs scores all k at once.
+    """
+    ms = ModelStudy(Study(spark, data_dir))
+
+    def build():
+        base = ms.layout(with_clusters=False)
+        train = assemble(ms.model_posts().where(F.col("split") == "train"), base, "base_features")
+        scaler = PopulationScaler.fit(train, "base_features")
+        scaled = scaler.transform(train, "base_features").select("post_id", "scaled").cache()
+        assigned = scaled
+        for k in ks:
+            model = KMeans(k=k, seed=ms.study.params.seed, featuresCol="scaled",
+                           predictionCol=f"_k{k}").fit(scaled)
+            assigned = model.transform(assigned)
+        points = ms.store.put("cluster_sweep_points", assigned.select(
+            "post_id", vector_to_array("scaled").alias("x"),
+            F.array(*[F.col(f"_k{k}") for k in ks]).alias("clusters")))
+        scaled.unpersist()
+        scores = silhouette.silhouettes(points, list(ks))
+        k_of = F.array(*[F.lit(k) for k in ks])
+        return scores.select(F.element_at(k_of, F.col("clustering") + 1).cast("int").alias("k"),
+                             "silhouette", F.lit("euclidean").alias("metric"))
+    return ms.store.get("silhouette_sweep", build).orderBy("k")
+
+
 def assemble_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled model input: one row per post and non-zero named feature (stored)."""
     ms = ModelStudy(Study(spark, data_dir))
