@@ -62,3 +62,23 @@ def test_batched_elastic_net_matches_single_fits(spark):
     correct, held = elasticnet.held_out_correct(rows, fits)
     assert held.tolist() == [((group == g) & (role == 1)).sum() for g in range(2)]
     assert (correct <= held[:, None]).all()
+
+
+def test_stored_stumps_score_like_the_fitted_model(spark):
+    from textsignal.operators import boosting
+    from textsignal.plans.ensemble import stumps_from_table
+    from textsignal.plans.tuning import stump_table
+    fitted = boosting.StumpModels(
+        2, features=[np.array([0, 1]), np.array([1, 0]), np.array([0, 0])],
+        thresholds=[np.array([0.5, -1.0]), np.array([0.0, 2.0]), np.array([1.5, 0.1])],
+        left=[np.array([0.3, -0.2]), np.array([-0.4, 0.1]), np.array([0.2, 0.5])],
+        right=[np.array([-0.1, 0.6]), np.array([0.7, -0.3]), np.array([-0.5, 0.0])])
+    rows = spark.createDataFrame(
+        [(i, i % 2, [float(i) / 3 - 1, 1.0 - float(i) / 4]) for i in range(12)]
+        + [(99, 1, [0.5, 0.0])],          # exactly on two thresholds
+        "post_id long, label int, x array<double>")
+    stored, rounds = stumps_from_table(stump_table(spark, fitted, 1, 3))
+    assert rounds == 3
+    want = {r["post_id"]: r["score"] for r in boosting.scores(rows, fitted, 1, 3).collect()}
+    got = {r["post_id"]: r["score"] for r in boosting.scores(rows, stored, 0, rounds).collect()}
+    assert got == want
