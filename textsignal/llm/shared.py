@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from textsignal.session import checkpoint_dir
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for a new folder below ``spark.checkpoint.dir``, used by no other run."""
@@ -20,11 +22,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     This cuts the lineage: what follows starts from files that every executor
-    sees, so a lost executor doesn't bring the earlier steps back.
+    sees, so a lost executor doesn't bring the earlier steps back. The shuffle
+    files of those steps are no longer needed then, and Spark is told to delete
+    them at once instead of when the driver happens to collect its garbage.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
