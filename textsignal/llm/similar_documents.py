@@ -144,24 +144,28 @@ def set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left; then every pair of a list that still lies in two groups is compared.
     """
     fits = (F.greatest("n", "m") * percent <= F.least("n", "m") * 100) & (F.col("a") != F.col("b"))
-    rows, groups, links, before, turn = index.count(), None, None, None, 0
+    rows, links, groups, before = index.count(), None, None, None
+    # The text that others were copied from shares its blocks with most of them: it leads.
+    lengths = index.groupBy("key").agg(F.count("*").alias("length"))
+    weights = index.join(lengths, "key").groupBy("set_id").agg(F.sum("length").alias("weight"))
+    index = stored(index.join(weights, "set_id"), "weighted-keys")
     while True:
         grouped = index.withColumn("group", F.col("set_id")) if groups is None else (
             index.join(groups, index["set_id"] == groups["node"], "left")
             .select(*index.columns, F.coalesce("component", "set_id").alias("group")))
         # Rows outside the largest group of their list must meet all the others.
         sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
-        totals = sizes.groupBy("key").agg(F.sum("size").alias("total"), F.max(F.struct("size", "group")).alias("most"))
-        open_lists = stored(totals.where("total > most.size").select("key", "total", F.col("most.group").alias("main"),
-                                                                    F.col("most.size").alias("size")), "open-lists")
-        left = open_lists.agg(F.sum(F.expr("(total - size) * total"))).first()[0] or 0
-        if left <= PAIRS_PER_ROW * rows or (before is not None and left > 0.9 * before):
+        lists_left = (sizes.groupBy("key").agg(F.sum("size").alias("total"), F.max(F.struct("size", "group")).alias("most"))
+                      .where("total > most.size"))
+        rest = stored(grouped.join(lists_left, "key").select(
+            "key", "set_id", "n", "weight", "group", F.col("most.group").alias("main"), "total"), "open-rows")
+        apart = rest.where("group <> main")
+        left = apart.agg(F.sum("total")).first()[0] or 0
+        if left <= PAIRS_PER_ROW * rows or (before is not None and left > 0.8 * before):
             break
-        before, turn = left, turn + 1
-        rank = F.xxhash64("set_id", F.lit(turn))
-        rest = stored(grouped.join(open_lists.select("key"), "key", "left_semi"), "open-rows")
-        leaders = (rest.select("key", "set_id", "n", "group", rank.alias("rank")).groupBy("key")
-                   .agg(F.min_by(F.struct("set_id", "n", "group"), "rank").alias("leader")))
+        before = left
+        leaders = (rest if groups is None else apart).groupBy("key").agg(
+            F.max_by(F.struct("set_id", "n", "group"), F.struct("weight", "set_id")).alias("leader"))
         pairs = (rest.join(leaders, "key").where("group <> leader.group")
                  .select(F.col("set_id").alias("a"), "n", F.col("leader.set_id").alias("b"), F.col("leader.n").alias("m"))
                  .where(fits).groupBy("a", "b").agg(F.count("*").alias("lists")).where("lists > 1").select("a", "b"))
@@ -169,12 +173,11 @@ def set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = new if links is None else links.unionAll(new)
         groups = stored(connected_components(links), "groups")
     if left:
-        rest = stored(grouped.join(open_lists, "key").select("key", "set_id", "n", "group", "main"), "open-rows")
-        apart = rest.where("group <> main").select("key", F.col("set_id").alias("a"), "n", F.col("group").alias("own"))
-        others = rest.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), "group")
-        pairs = (apart.join(others, "key").where((F.col("own") != F.col("group")) & fits)
-                 .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                 .agg(F.countDistinct("key").alias("lists"), F.min("n").alias("n"))
+        one = apart.select("key", F.col("set_id").alias("a"), "n", F.col("group").alias("own"))
+        others = rest.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), "group", "main")
+        once = (F.col("group") == F.col("main")) | (F.col("a") < F.col("b"))
+        pairs = (one.join(others, "key").where((F.col("own") != F.col("group")) & once & fits).groupBy("a", "b")
+                 .agg(F.count("*").alias("lists"), F.min("n").alias("n"))
                  .where((F.col("lists") > 1) | (F.col("n") < SMALL_SET)).select("a", "b"))
         new = stored(linked(pairs, sets, percent), "links")
         links = new if links is None else links.unionAll(new)
