@@ -42,7 +42,7 @@ PATTERNS = {
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items())
                  .replace(r"([./])\d{1,2}\1", r"(?P<mark>[./])\d{1,2}(?P=mark)"), re.ASCII)
-HINT = re.compile(r"[0-9@]")
+HINT = re.compile(r"[0-9@]|A[KS]IA")
 
 
 class Permutation:
