@@ -239,3 +239,34 @@ def test_roc_curve_drops_collinear_points(spark):
     assert got[0] == (0.0, 0.0) and got[-1] == (1.0, 1.0)
     assert (0.0, 0.5) not in got
     assert all(a[0] <= b[0] and a[1] <= b[1] for a, b in zip(got, got[1:]))
+
+
+def test_changed_inputs_and_unfinished_tables_are_rebuilt(spark, tmp_path):
+    from textsignal.session import work_root
+    from textsignal.sources import TableStore
+    data = str(tmp_path / "data")
+    spark.range(5).write.parquet(f"{data}/post_archive.parquet")
+    before = work_root(spark, data)
+    assert work_root(spark, data) == before
+    spark.range(7).write.mode("overwrite").parquet(f"{data}/post_archive.parquet")
+    assert work_root(spark, data) != before
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert store.get("t", lambda: spark.range(3)).count() == 3
+    assert store.get("t", lambda: spark.range(9)).count() == 3
+    (tmp_path / "store" / "t" / "_SUCCESS").unlink()
+    assert store.get("t", lambda: spark.range(9)).count() == 9
+
+
+def test_partition_sums_add_up_in_levels(spark, monkeypatch):
+    import numpy as np
+    from textsignal.operators import distributed
+    monkeypatch.setattr(distributed, "MERGE_BYTES", 8)
+    got = distributed.partition_sum(spark.range(0, 1000, 1, 70), lambda p: np.array([p["id"].sum(), len(p)]), (2,))
+    assert got.tolist() == [499500, 1000]
+
+
+def test_posting_time_with_a_trailing_newline_is_rejected(spark):
+    from textsignal.functions.time import parse_post_timestamp
+    rows = spark.createDataFrame([("Tue Jun 16 21:30:00 +0000 2015",), ("Tue Jun 16 21:30:00 +0000 2015\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_post_timestamp(rows["t"])).collect()] == [False, True]

@@ -17,7 +17,7 @@ NEW_YORK = "America/New_York"
 _CREATED_AT_PATTERN = (
     r"^(?i)(mon|tue|wed|thu|fri|sat|sun) "
     r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) "
-    r"(\d{2}) (\d{2}:\d{2}:\d{2}) \+0000 (\d{4})$"
+    r"(\d{2}) (\d{2}:\d{2}:\d{2}) \+0000 (\d{4})\z"
 )
 
 

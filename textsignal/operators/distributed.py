@@ -4,9 +4,9 @@ Iterative fitting of many small models at once (all CV folds and all
 candidates of a search) needs, per pass over the data, a fixed-size array
 of sums per model: gradients, class histograms, correct counts. Each task
 computes its partition's array with NumPy on Arrow batches
-(``mapInPandas``); the arrays are then tree-reduced in two levels
-(``groupBy(...).applyInPandas``), so the driver receives about
-sqrt(partitions) arrays whose size depends on the models, never on rows.
+(``mapInPandas``); the arrays are then added up in levels
+(``groupBy(...).applyInPandas``), so neither a task nor the driver holds more
+than a few of them; their size depends on the models, never on rows.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 _SCHEMA = "blob binary, n long"
 
-# Up to this many partitions the partial arrays go straight to the driver.
-DIRECT_PARTITIONS = 64
+# Bytes of partial arrays that one task, or the driver, adds up at once.
+MERGE_BYTES = 200_000_000
 
 
 def _pack(arr: np.ndarray) -> pd.DataFrame:
@@ -48,14 +48,15 @@ def partition_sum(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray],
             total += np.frombuffer(blob, dtype="float64")
         return _pack(total)
 
-    partials = df.mapInPandas(per_partition, _SCHEMA)
-    n_parts = df.rdd.getNumPartitions()
-    if n_parts <= DIRECT_PARTITIONS:
-        reduced = partials
-    else:
-        groups = max(1, int(math.isqrt(n_parts)))
-        reduced = (partials.withColumn("_g", F.spark_partition_id() % groups)
+    # Arrays are added up in levels, so that neither a task nor the driver
+    # ever holds more than MERGE_BYTES of them (or four, if they are larger).
+    reduced = df.mapInPandas(per_partition, _SCHEMA)
+    n_parts, at_once = df.rdd.getNumPartitions(), max(4, MERGE_BYTES // (8 * size))
+    while n_parts > at_once:
+        groups = math.ceil(n_parts / at_once)
+        reduced = (reduced.withColumn("_g", F.spark_partition_id() % groups).repartitionByRange(groups, "_g")
                    .groupBy("_g").applyInPandas(merge, _SCHEMA))
+        n_parts = groups
     total = np.zeros(size)
     for row in reduced.collect():
         total += np.frombuffer(row["blob"], dtype="float64")

@@ -29,7 +29,9 @@ def term_frequency(tokens: DataFrame) -> DataFrame:
 def term_frequency_by_label(tokens: DataFrame) -> DataFrame:
     """Occurrences per term and label, with the share of that label's tokens."""
     counts = tokens.groupBy("term", "label").agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
+    totals = counts.groupBy("label").agg(F.sum("n").alias("_total"))
+    return (counts.join(totals, "label").withColumn("share", F.col("n") / F.col("_total"))
+            .select("term", "label", "n", "share"))
 
 
 def top_by_count(counts: DataFrame, k: int, group: str | None = None) -> DataFrame:
@@ -54,7 +56,7 @@ def build_vocabulary(counts: DataFrame, size: int = 2500) -> DataFrame:
 
 def noun_rows(tokens: DataFrame, nouns: DataFrame) -> DataFrame:
     """Token rows whose term the lexicon tags as a singular noun."""
-    return tokens.join(F.broadcast(nouns.select("term").distinct()), "term", "left_semi")
+    return tokens.join(nouns.select("term").distinct(), "term", "left_semi")
 
 
 def cloud_weights(counts: DataFrame, k: int, kind: str) -> DataFrame:

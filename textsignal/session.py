@@ -66,8 +66,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables derived from one input folder.
 
-    It lives under the checkpoint folder and is keyed by the input path, so
-    jobs over the same inputs reuse each other's stored tables.
+    It lives under the checkpoint folder and is keyed by the input path and by
+    the names, sizes and change times of its tables. Jobs over the same inputs
+    reuse each other's stored tables; changed inputs start a new folder.
     """
     override = spark.conf.get("spark.textsignal.workDir", None)
     if not override:
@@ -78,10 +79,21 @@ def work_root(spark: SparkSession, data_dir: str) -> str:
         override = os.path.join(spark.conf.get("spark.checkpoint.dir", None) or fallback,
                                 "textsignal")
     base = override
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(input_state(spark, data_dir).encode()).hexdigest()[:12]
     return os.path.join(base, key)
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """The full input path with each table's name, size, file count and change time."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = []
+    for table in store.listStatus(path):
+        held = store.getContentSummary(table.getPath())
+        tables.append((table.getPath().getName(), held.getLength(), held.getFileCount(), table.getModificationTime()))
+    return f"{store.makeQualified(path)} {sorted(tables)}"
+
+
 _SHIPPED_TO: set[str] = set()
 
 

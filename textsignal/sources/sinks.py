@@ -37,8 +37,15 @@ def write_report(df: DataFrame, path: str, run_date: _dt.date | None = None) ->
        .parquet(path))
 
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet table, or return None when it was never written."""
+def try_read(spark: SparkSession, path: str, marked: bool = True) -> DataFrame | None:
+    """Read a Parquet table, or return None when it was never written to its end.
+
+    Folders that gather several tables have no completion marker of their own;
+    read these with ``marked`` false.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if marked and not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
