@@ -34,7 +34,7 @@ DEPTH = 50           # words of the shortest passage that is removed
 RUN = 8              # words of the first prefix
 PIECE = 64           # most windows in a piece
 GROUP_PIECES = 2_000     # pieces in one tree, about
-LONG_PREFIX = 500        # pieces with one run from which on the prefix is extended
+LONG_PREFIX = 10_000     # pieces with one run from which on the prefix is extended
 
 
 def pieces(hashes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
