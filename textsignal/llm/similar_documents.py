@@ -31,7 +31,7 @@ from textsignal.session import ship_package
 from textsignal.sources.tables import table_path
 
 SHINGLE = 5
-PERCENT = 90
+PERCENT = 80
 GROWTH = 1.25       # from one band of set sizes to the next
 FEW_BLOCKS = 5      # sets with more blocks than this list only those of two or more shingles
 SMALL_SET = 40      # from this size on, sets must share two lists to be compared
