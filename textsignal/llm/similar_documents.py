@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents by an exact Jaccard join of word shingles.
+"""Groups of near-duplicate documents by a Jaccard join of word shingles.
 
 The shingles of a document are ordered by hash and cut into blocks of equal
 hash ranges. Two sets that are similar enough differ in fewer shingles than
