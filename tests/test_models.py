@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from textsignal.operators import elasticnet, silhouette
+from textsignal.operators import boosting, elasticnet, samples, silhouette, trees
 
 
 def _brute_silhouette(x: np.ndarray, labels: np.ndarray) -> float:
@@ -37,7 +37,7 @@ def test_silhouette_matches_all_pairs(spark):
     assert got[1] == pytest.approx(_brute_silhouette(x, three), abs=1e-9)
 
 
-def test_batched_elastic_net_matches_single_fits(spark):
+def test_elastic_net_path_matches_single_fits(spark):
     rng = np.random.default_rng(3)
     n, r = 300, 4
     x = rng.normal(1.0, [1.0, 2.0, 0.5, 3.0], (n, r))
@@ -47,25 +47,110 @@ def test_batched_elastic_net_matches_single_fits(spark):
     rows = spark.createDataFrame(
         [(int(group[i]), int(role[i]), int(y[i]), x[i].tolist()) for i in range(n)],
         "group int, role int, label int, x array<double>")
-    cs = np.array([0.05, 1.0, 100.0])
-    ratios = np.array([0.0, 0.5, 1.0])
-    fits = elasticnet.fit_elastic_nets(rows, 2, r, cs, ratios, max_passes=3000, tol=1e-10)
+    cs, ratios = [0.05, 1.0, 100.0], [0.0, 0.5, 1.0]
+    weights = []
     for g in range(2):
         fit = (group == g) & (role == 0)
+        weights.append(elasticnet.fit_path(x[fit], y[fit], cs, ratios, tol=1e-12))
         df = spark.createDataFrame([(Vectors.dense(x[i]), float(y[i])) for i in np.flatnonzero(fit)],
                                    ["features", "label"])
-        for j, (c, a) in enumerate(zip(cs, ratios)):
-            ml = LogisticRegression(regParam=1.0 / (c * fit.sum()), elasticNetParam=float(a),
+        for i, j in ((0, 0), (0, 2), (1, 1), (2, 0), (2, 2)):
+            ml = LogisticRegression(regParam=1.0 / (cs[i] * fit.sum()), elasticNetParam=ratios[j],
                                     standardization=False, maxIter=1000, tol=1e-12).fit(df)
-            assert fits.coefficients[g, j] == pytest.approx(ml.coefficients.toArray(), abs=2e-3)
-            assert fits.intercepts[g, j] == pytest.approx(ml.intercept, abs=2e-3)
+            assert weights[g][i, j] == pytest.approx([*ml.coefficients.toArray(), ml.intercept], abs=2e-3)
+    flat = np.array(weights).reshape(2, 9, r + 1)
+    fits = elasticnet.ElasticNetFits(flat[:, :, :-1], flat[:, :, -1])
     correct, held = elasticnet.held_out_correct(rows, fits)
-    assert held.tolist() == [((group == g) & (role == 1)).sum() for g in range(2)]
-    assert (correct <= held[:, None]).all()
+    for g in range(2):
+        out = (group == g) & (role == 1)
+        want = ((x[out] @ flat[g, :, :-1].T + flat[g, :, -1] > 0) == (y[out] == 1)[:, None]).sum(axis=0)
+        assert held[g] == out.sum() and correct[g].tolist() == want.tolist()
+
+
+def test_elastic_net_converges_on_separable_rows():
+    x = np.random.default_rng(5).normal(size=(40, 30))
+    y = (x[:, 0] > 0).astype(int)
+    w = elasticnet.fit_path(x, y, [1e4], [0.0, 1.0], tol=1e-10)[0]
+    for weights, l1, l2 in zip(w, (0.0, 1e-4), (1e-4, 0.0)):
+        slope = x.T @ (1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))) - y) + l2 * weights[:-1]
+        # At the minimum the slope is zero, or within the absolute penalty where a weight is zero.
+        assert np.abs(np.where(weights[:-1] == 0, np.maximum(np.abs(slope) - l1, 0),
+                               slope + l1 * np.sign(weights[:-1]))).max() < 1e-5
+
+
+def _brute_tree(x, y, depth, min_split, entropy):
+    """Leaf shares of every row by trying all splits of every node."""
+    out = np.full(len(x), y.mean())
+    if depth == 0 or len(y) < min_split or len(set(y)) < 2:
+        return out
+
+    def impurity(part):
+        p = np.array([part.mean(), 1 - part.mean()])
+        return len(part) * (-(p[p > 0] * np.log(p[p > 0])).sum() if entropy else 1 - (p ** 2).sum())
+    splits = [(impurity(y[x[:, j] <= v]) + impurity(y[x[:, j] > v]), j, v)
+              for j in range(x.shape[1]) for v in np.unique(x[:, j])[:-1]]
+    if splits:
+        _, j, v = min(splits)
+        for side in (x[:, j] <= v, x[:, j] > v):
+            out[side] = _brute_tree(x[side], y[side], depth - 1, min_split, entropy)
+    return out
+
+
+@pytest.mark.parametrize("entropy", [False, True])
+@pytest.mark.parametrize("depth, min_split", [(1, 2), (3, 5), (100, 2), (100, 12)])
+def test_tree_matches_trying_every_split(entropy, depth, min_split):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(60, 3))
+    x[:10] = x[10:20]                       # repeated rows, some with both labels
+    y = (x[:, 0] + rng.normal(size=60) > 0).astype(int)
+    tree = trees.grow_tree(x, trees.value_ranks(x), np.arange(60), y.astype(float), depth, min_split, entropy=entropy)
+    assert trees.tree_values([tree], x)[:, 0] == pytest.approx(_brute_tree(x, y, depth, min_split, entropy))
+
+
+def test_forest_and_boosting_learn_and_repeat():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(600, 5))
+    y = (x[:, 0] * x[:, 1] > 0).astype(int)
+    forest = trees.grow_forest(x[:400], y[:400], range(30), 2, [1])
+    assert all((a == b).all() for a, b in zip(forest[20:], trees.grow_forest(x[:400], y[:400], range(20, 30), 2, [1])))
+    assert ((trees.tree_values(forest, x[400:]).mean(axis=1) > 0.5) == y[400:]).mean() > 0.8
+    boosted = trees.boost_trees(x[:400], y[:400], 100, 0.5, [1])
+    assert len(boosted) == 101
+    assert ((trees.tree_values(boosted, x[400:]).sum(axis=1) > 0) == y[400:]).mean() > 0.8
+
+
+def test_stumps_match_trying_every_threshold():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(40, 3)).round(1)
+    y = (x[:, 0] + rng.normal(size=40) > 0).astype(int)
+    w = np.full(40, 1 / 40)
+    for feature, threshold, left, right in boosting.fit_stumps(x, y, 5):
+        def impurity(j, v):
+            total = 0.0
+            for side in (x[:, j] <= v, x[:, j] > v):
+                p = w[side & (y == 1)].sum() / w[side].sum()
+                total += w[side].sum() * 2 * p * (1 - p)
+            return total
+        best = min(impurity(j, v) for j in range(3) for v in np.unique(x[:, j])[:-1])
+        assert impurity(feature, threshold) == pytest.approx(best)
+        h = np.where(x[:, feature] <= threshold, left, right)
+        p = w[(x[:, feature] <= threshold) & (y == 1)].sum() / w[x[:, feature] <= threshold].sum()
+        if 0 < p < 1:
+            assert left == pytest.approx(np.log(p / (1 - p)) / 2)
+        w = w * np.exp(-(2 * y - 1) * h)
+        w /= w.sum()
+
+
+def test_fit_sample_is_bounded_per_model(spark):
+    rows = spark.createDataFrame([(m, int(i % 7 == 0), i, i % 2, [float(i)]) for m, n in ((0, 3000), (1, 50)) for i in range(n)],
+                                 "model int, role int, post_id long, label int, x array<double>")
+    sample = samples.fit_sample(rows, most=500).value
+    assert len(sample[0][0]) <= 500 and len(sample[0][0]) > 400
+    assert sorted(sample[1][0][:, 0]) == [i for i in range(50) if i % 7]
+    assert (sample[0][0][:, 0] % 2 == sample[0][1]).all()
 
 
 def test_stored_stumps_score_like_the_fitted_model(spark):
-    from textsignal.operators import boosting
     from textsignal.plans.ensemble import stumps_from_table
     from textsignal.plans.tuning import stump_table
     fitted = boosting.StumpModels(
