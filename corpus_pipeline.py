@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textsignal.llm.decontamination import find_benchmark_passages
 from textsignal.llm.language import UNKNOWN, identify_language, learn_profiles
-from textsignal.llm.line_dedup import drop_repeated_lines
+from textsignal.llm.line_dedup import drop_repeated_lines, is_blank
 from textsignal.llm.packing import pack_sequences, tokenizer_file
 from textsignal.llm.shared import stored
 from textsignal.llm.similar_documents import group_similar
@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that earlier documents hold, and documents of which nothing is left."""
     left = drop_repeated_lines(docs)
-    return (left.where((F.col("n_lines_removed") == 0) | (F.trim("text") != ""))
+    return (left.where((F.col("n_lines_removed") == 0) | ~is_blank(F.col("text")))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 

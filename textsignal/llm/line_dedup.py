@@ -16,12 +16,11 @@ from pyspark.sql.window import Window
 from textsignal.llm.shared import stored
 from textsignal.sources.tables import table_path
 
-LEAST_WORDS = 5     # shorter lines repeat by chance and always stay
-NEAR_WORDS = 12     # from here on lines with one different word are duplicates too
+NEAR_WORDS = 5      # from here on lines with one different word are duplicates too
 
 
-def is_short(line: Column) -> Column:
-    return F.substring_index(line, " ", LEAST_WORDS - 1) == line
+def is_blank(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n\f\v")) == ""
 
 
 def halves(line: str, n: str) -> Column:
@@ -38,7 +37,7 @@ def halves(line: str, n: str) -> Column:
 def lines_of(docs: DataFrame) -> DataFrame:
     """One row per line that takes part: its place ``at``, two hashes of the whole and those of its halves."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(~is_short(F.col("line"))).select("*", F.size(F.split("line", " ")).alias("n"))
+    lines = lines.where(~is_blank(F.col("line"))).select("*", F.size(F.split("line", " ")).alias("n"))
     return lines.select(F.struct("doc_id", "line_no").alias("at"), F.xxhash64("line").alias("hash"),
                         F.xxhash64(F.lit(1), "line").alias("hash2"),
                         F.when(F.col("n") >= NEAR_WORDS, halves("line", "n")).alias("halves"))
@@ -119,9 +118,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Remove every line that an earlier line repeats, exactly or but for one word.
 
     Lines are compared across and within documents, words being what blanks
-    separate; earlier means a smaller (id, line number). Lines of fewer
-    than five words always stay, and lines of fewer than twelve go only if they
-    are equal. All columns of ``docs`` come back, the text without its
+    separate; earlier means a smaller (id, line number). Blank lines always
+    stay, and lines of fewer than five words go only if they are equal: with so
+    few words, one of them makes another line. All columns of ``docs`` come back, the text without its
     repeated lines, plus ``n_lines_removed``. Null texts stay null. Rows that
     share an id count as one document, null ids too.
     """
@@ -134,8 +133,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     lines = F.split(F.col(text_col), "\n")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    short = F.filter(numbers, lambda i: is_short(F.get("_lines", i)))
-    staying = F.array_sort(F.array_union(short, F.coalesce("_kept", F.array().cast("array<int>"))))
+    blank = F.filter(numbers, lambda i: is_blank(F.get("_lines", i)))
+    staying = F.array_sort(F.array_union(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
     names = [c for c in docs.columns if c != text_col]
     return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left")
             .withColumn("_lines", lines).withColumn("_staying", staying)
