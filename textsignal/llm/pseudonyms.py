@@ -5,7 +5,9 @@ Numbers, dates, addresses and access keys are found by pattern and validated
 count of values its format allows and sent through a keyed Feistel
 permutation of that range. The pseudonym looks like the original, is valid
 where the original was, and equal values get equal pseudonyms in every
-document, so records stay linked. Who has the key can undo it.
+document, so records stay linked. Who has the key can undo it. Only where
+further digits follow a number can its pseudonym by chance be valid together
+with them; then the text no longer shows where the number ended.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ PATTERNS = {
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items())
                  .replace(r"([./])\d{1,2}\1", r"(?P<mark>[./])\d{1,2}(?P=mark)"), re.ASCII)
+EACH = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
+# What must not follow a value of each kind.
+BEHIND = {kind: re.compile(pattern[pattern.rindex("(?!"):] if "(?!" in pattern else "", re.ASCII)
+          for kind, pattern in PATTERNS.items()}
 HINT = re.compile(r"[0-9@]|A[KS]IA")
 
 
@@ -174,18 +180,44 @@ def pseudonym(kind: str, found: str, permute: Permutation, back: bool = False) -
     return refilled(found, code + permuted(rest, permute, "phone", back, valid=lambda x: (x[0] in "01") == low))
 
 
-def replace_all(text: str, permute: Permutation, back: bool = False) -> tuple[str, int]:
-    """The text with every valid value replaced, and how many there were."""
-    count = 0
+def readings(text: str, start: int, first: str) -> Iterator[tuple[str, int]]:
+    """Kinds and ends of all matches that begin at ``start``: from kind ``first`` on, long ones before short ones.
+
+    Accounts with both blanks and hyphens come last: they are mostly two values side by side.
+    """
+    mixed = []
+    for kind in list(PATTERNS)[list(PATTERNS).index(first):]:
+        end = len(text)
+        while match := EACH[kind].match(text, start, end):
+            # The pattern takes ``end`` for the end of the text, so what follows is looked at here.
+            if BEHIND[kind].match(text, match.end()):
+                if kind == "account" and " " in match[0] and "-" in match[0]:
+                    mixed.append((kind, match.end()))
+                else:
+                    yield kind, match.end()
+            end = match.end() - 1
+    yield from mixed
 
-    def new(match: re.Match) -> str:
-        nonlocal count
-        kind = next(k for k in PATTERNS if match[k] is not None)
-        found = pseudonym(kind, match[0], permute, back)
-        count += found is not None
-        return match[0] if found is None else found
 
-    return (ANY.sub(new, text), count) if HINT.search(text) else (text, 0)
+def replace_all(text: str, permute: Permutation, back: bool = False) -> tuple[str, int]:
+    """The text with every valid value replaced, and how many there were.
+
+    A match can run on into a neighbouring number and so fail its check.
+    Then its other readings are tried, and after them the places inside it.
+    """
+    if not HINT.search(text):
+        return text, 0
+    parts, count, done, at = [], 0, 0, 0
+    while match := ANY.search(text, at):
+        start = match.start()
+        at = start + 1
+        for kind, end in readings(text, start, next(k for k in PATTERNS if match[k] is not None)):
+            new = pseudonym(kind, text[start:end], permute, back)
+            if new is not None:
+                parts += text[done:start], new
+                count, done, at = count + 1, end, end
+                break
+    return "".join(parts) + text[done:], count
 
 
 def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
