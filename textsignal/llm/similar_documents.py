@@ -6,7 +6,8 @@ there are blocks, so several blocks are the same in both. The index therefore
 keeps its lists per block position and content: a set reads the lists of its
 own blocks and skips all others. Blocks without a shingle, or with a single one
 in larger sets, have no list: they would bring together whatever shares a
-common phrase. A link is lost only where all blocks that two sets share are such.
+common phrase. Where two similar sets could share fewer than two lists for
+that reason, further keys make up for it (see ``block_keys``), so no link is lost.
 
 Within a list not every pair is compared. A set is compared with the list's
 leader first; if they are linked, the leader's answers hold for it too, as
@@ -74,18 +75,40 @@ def bands(percent: int) -> tuple[Bands, dict[int, np.ndarray]]:
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's blocks, for ``shingles`` sorted and without repeats."""
+    """Hashes of a set's blocks, for ``shingles`` sorted and without repeats.
+
+    Two linked sets have two keys in common, or one if they share a single shingle.
+    They differ in ``most`` shingles at most. A set with more listed blocks than
+    ``most + 1`` therefore keeps two of them. In any other set, a pair with fewer
+    common blocks has its differences spread so thinly that at most ``spare - 1`` of
+    the listed blocks differ in no or several shingles. So of ``spare`` blocks one differs in a
+    single shingle, and the larger version without that shingle has the key of
+    the smaller one. Sets with too few blocks for this add their first shingles, of which
+    linked sets share two.
+    """
     sizes, borders = bands(percent)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])
+    hashes = mixed(shingles)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+    most = len(shingles) * (100 - percent) // percent
     out = []
     for band in sizes.reached(len(shingles)):
         if band not in borders:
             borders[band] = sizes.borders(band)
         edges = np.concatenate([[0], np.searchsorted(shingles, borders[band]), [len(shingles)]])
         place = mixed(np.arange(len(edges) - 1, dtype=np.uint64) + np.uint64(band << 32))
-        keys = mixed((sums[edges[1:]] - sums[edges[:-1]]) ^ place)
-        out.append(keys[edges[1:] - edges[:-1] > (len(keys) > FEW_BLOCKS)])
-    return np.concatenate(out)
+        held, content = edges[1:] - edges[:-1], sums[edges[1:]] - sums[edges[:-1]]
+        least = 2 if len(place) > FEW_BLOCKS else 1
+        out.append(mixed(content ^ place)[held >= least])
+        spare = most + 2 - len(out[-1])
+        if spare > 0:
+            larger = np.flatnonzero(held > least)
+            chosen = np.zeros(len(held), bool)
+            chosen[larger[:spare]] = True
+            chosen = np.repeat(chosen, held)
+            out.append(mixed((np.repeat(content, held)[chosen] - hashes[chosen]) ^ np.repeat(place, held)[chosen]))
+            if len(larger) < spare:
+                out.append(mixed(~shingles[:len(shingles) * (100 - percent) // 100 + 2]))
+    return np.unique(np.concatenate(out))
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -176,8 +199,10 @@ def set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         one = apart.select("key", F.col("set_id").alias("a"), "n", F.col("group").alias("own"))
         others = rest.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), "group", "main")
         once = (F.col("group") == F.col("main")) | (F.col("a") < F.col("b"))
-        pairs = (one.join(others, "key").where((F.col("own") != F.col("group")) & once & fits).groupBy("a", "b")
-                 .agg(F.count("*").alias("lists"), F.min("n").alias("n"))
+        # Which of two sets is outside the main group can differ from list to list.
+        pairs = (one.join(others, "key").where((F.col("own") != F.col("group")) & once & fits)
+                 .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                 .agg(F.count("*").alias("lists"), F.min(F.least("n", "m")).alias("n"))
                  .where((F.col("lists") > 1) | (F.col("n") < SMALL_SET)).select("a", "b"))
         new = stored(linked(pairs, sets, percent), "links")
         links = new if links is None else links.unionAll(new)
