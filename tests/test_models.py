@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from textsignal.operators import boosting, elasticnet, samples, silhouette, trees
+from textsignal.plans.modeling import finished_kmeans
 
 
 def _brute_silhouette(x: np.ndarray, labels: np.ndarray) -> float:
@@ -167,3 +168,15 @@ def test_stored_stumps_score_like_the_fitted_model(spark):
     want = {r["post_id"]: r["score"] for r in boosting.scores(rows, fitted, 1, 3).collect()}
     got = {r["post_id"]: r["score"] for r in boosting.scores(rows, stored, 0, rounds).collect()}
     assert got == want
+
+
+def test_sweep_fits_run_until_centres_stay(spark):
+    from pyspark.ml.functions import array_to_vector
+    rows = spark.range(3000).selectExpr("array(double(id)) AS x").select(array_to_vector("x").alias("scaled")).cache()
+    model = finished_kmeans(rows, 10, 42, "cluster")
+    assert model.summary.numIter > 20
+    centres = np.sort(np.array(model.clusterCenters())[:, 0])
+    points = np.arange(3000.0)
+    nearest = np.abs(points[:, None] - centres).argmin(axis=1)
+    assert centres == pytest.approx([points[nearest == i].mean() for i in range(10)], abs=1e-3)
+    rows.unpersist()

@@ -263,6 +263,12 @@ def cluster_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SILHOUETTE_KS = tuple(range(2, 11))
+NO_LIMIT = 2**31 - 1
+
+
+def finished_kmeans(rows: DataFrame, k: int, seed: int, prediction: str):
+    """K-means of the ``scaled`` column, iterated until its centres stay in place."""
+    return KMeans(k=k, seed=seed, maxIter=NO_LIMIT, featuresCol="scaled", predictionCol=prediction).fit(rows)
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str, ks=SILHOUETTE_KS) -> DataFrame:
@@ -281,8 +287,7 @@ def silhouette_sweep(spark: SparkSession, data_dir: str, ks=SILHOUETTE_KS) -> Da
         scaled = scaler.transform(train, "base_features").select("post_id", "scaled").cache()
         assigned = scaled
         for k in ks:
-            model = KMeans(k=k, seed=ms.study.params.seed, featuresCol="scaled",
-                           predictionCol=f"_k{k}").fit(scaled)
+            model = finished_kmeans(scaled, k, ms.study.params.seed, f"_k{k}")
             assigned = model.transform(assigned)
         points = ms.store.put("cluster_sweep_points", assigned.select(
             "post_id", vector_to_array("scaled").alias("x"),
