@@ -134,35 +134,33 @@ def roc_auc_binned(scores: DataFrame, bins: int = 10_000) -> DataFrame:
 
 
 def roc_curve(scores: DataFrame) -> DataFrame:
-    """ROC points per model: origin, then one point per distinct score, thinned.
+    """ROC points per model: the origin, then one point per distinct score, thinned.
 
     Scores are visited from high to low; ``fp``/``tp`` count rows scoring at
-    or above the threshold. Inner points whose step from the previous point
-    equals the step to the next (collinear) are dropped. Neighbours are found
-    by joining on position +-1, not by an unpartitioned window.
+    or above the threshold. A point is dropped when the step to it equals the
+    step from it to the next point. Only then the origin comes in front, so the first score
+    always keeps its point. Neighbours are found by joining on position +-1, not by
+    an unpartitioned window.
     """
     counts = _score_counts(scores)
     totals = _class_totals(counts).where((F.col("P") > 0) & (F.col("N") > 0))
     ranked = ordered_positions(counts, ["model"], "score", descending=True, sums=["pos", "neg"])
     pts = ranked.select("model", F.col("position").alias("i"), F.col("score").alias("threshold"),
                         F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"))
-    origin = totals.select("model", F.lit(0).cast("long").alias("i"),
-                           F.lit(None).cast("double").alias("threshold"),
-                           F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
-    pts = pts.join(totals.select("model"), "model", "left_semi").unionByName(origin)
     prev = pts.select("model", (F.col("i") + 1).alias("i"), F.col("fp").alias("pfp"),
                       F.col("tp").alias("ptp"))
     nxt = pts.select("model", (F.col("i") - 1).alias("i"), F.col("fp").alias("nfp"),
                      F.col("tp").alias("ntp"))
     joined = pts.join(prev, ["model", "i"], "left").join(nxt, ["model", "i"], "left")
-    collinear = ((F.col("fp") - F.col("pfp") == F.col("nfp") - F.col("fp"))
+    same_step = ((F.col("fp") - F.col("pfp") == F.col("nfp") - F.col("fp"))
                  & (F.col("tp") - F.col("ptp") == F.col("ntp") - F.col("tp")))
-    kept = joined.where(F.col("pfp").isNull() | F.col("nfp").isNull() | ~collinear)
-    kept = kept.join(F.broadcast(totals), "model")
-    numbered = ordered_positions(kept, ["model"], "i", position_col="point")
-    return numbered.select("model", (F.col("point") - 1).cast("int").alias("point"), "threshold",
-                           (F.col("fp") / F.col("N")).alias("fpr"),
-                           (F.col("tp") / F.col("P")).alias("tpr"))
+    kept = joined.where(~F.coalesce(same_step, F.lit(False))).join(F.broadcast(totals), "model")
+    numbered = ordered_positions(kept, ["model"], "i", position_col="point").select(
+        "model", F.col("point").cast("int").alias("point"), "threshold",
+        (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))
+    origin = totals.select("model", F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
+                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return origin.unionByName(numbered)
 
 
 def model_comparison(scores: DataFrame) -> DataFrame:
@@ -177,6 +175,19 @@ def model_comparison(scores: DataFrame) -> DataFrame:
                       "precision_1", "recall_1", "f1_1", "macro_f1", rank.cast("int").alias("rank"))
 
 
+def daily_calls(scores: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One up or down call per model and trading day: the mean score of its posts against one half.
+
+    Scores are matched to labelled posts by id; scores without such a post
+    are left out. A mean counts as one half if it differs by rounding only.
+    """
+    days = labelled.select("post_id", "label_date", F.col("label").alias("true_label"))
+    return (scores.select("model", "post_id", "score").join(days, "post_id").groupBy("model", "label_date")
+            .agg(F.count("*").alias("posts"), F.avg("score").alias("mean_score"), F.max("true_label").alias("label"))
+            .select("model", "label_date", "posts", "mean_score",
+                    (F.col("mean_score") > 0.5 + 1e-9).cast("int").alias("prediction"), F.col("label").cast("int")))
+
+
 def metric_rows(scores: DataFrame) -> DataFrame:
     """Long metrics table ``(model, metric, value)`` of one or more models."""
     m = _class_metrics(confusion_counts(scores)).join(roc_auc(scores), "model", "left")

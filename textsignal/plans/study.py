@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsignal.operators import evaluation as ev
-from textsignal.operators import ingest, labels, sampling, summaries, vocabulary
+from textsignal.operators import ingest, labels, losses, sampling, summaries, vocabulary
 from textsignal.operators.textclean import Lookups, add_clean_tokens
 from textsignal.session import ship_package, work_root
 from textsignal.sources.sinks import TableStore, write_report
@@ -190,6 +190,20 @@ def post_labels_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("post_id", "symbol", "label_date", "label")
 
 
+def archive_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived row by export year: labelled, or lost at which step."""
+    study = Study(spark, data_dir)
+    p = study.params
+    return losses.archive_losses(study.parsed_archive(), study.day_labels().where(F.col("symbol") == p.symbol),
+                                 shift=p.shift_hours, start=p.start)
+
+
+def daily_direction_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's up or down call per trading day, next to the day's true direction."""
+    study = Study(spark, data_dir)
+    return ev.daily_calls(study.inputs.model_scores(), study.labelled_posts())
+
+
 def duplicate_post_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of archive rows that deduplication collapses."""
     return ingest.duplicate_groups(Study(spark, data_dir).parsed_archive())

@@ -83,6 +83,41 @@ SELECT symbol, trade_date, close, change, label FROM day_labels"""
 LABEL_POSTS_ASOF_SQL = "WITH" + _LABELLED + r"""
 SELECT post_id, account_id, created_at, shifted_at, text, label_date, label FROM labelled"""
 
+DAILY_DIRECTION_CALLS_SQL = "WITH" + _LABELLED + r"""
+SELECT model, label_date, count(*) AS posts, avg(score) AS mean_score,
+       CAST(avg(score) > 0.500000001 AS INTEGER) AS prediction, CAST(max(l.label) AS INTEGER) AS label
+FROM model_scores s JOIN labelled l USING (post_id) GROUP BY 1, 2"""
+
+ARCHIVE_LOSS_REPORT_SQL = "WITH" + _CLEAN_POSTS + "," + _DAY_LABELS + r""",
+numbered AS (
+  SELECT *, posted_at + INTERVAL 3 HOUR AS shifted_at, row_number() OVER (
+    PARTITION BY account_id, text, truncated, is_quote_status, retweeted, retweet_count, favorite_count,
+                 posted_at IS NULL
+    ORDER BY posted_at, post_id, archive_year, full_text IS NULL) AS copy
+  FROM parsed
+),
+outcomes AS (
+  SELECT archive_year, CASE
+    WHEN posted_at IS NULL THEN 'bad_time'
+    WHEN copy > 1 THEN 'duplicate'
+    WHEN text IS NULL AND full_text IS NOT NULL THEN 'full_text_only'
+    WHEN text IS NULL THEN 'no_text'
+    WHEN regexp_matches(text, '@[^\n]*:') THEN 'mention_colon'
+    WHEN coalesce(CAST(timezone('America/New_York', timezone('UTC', shifted_at)) AS DATE)
+                  < (SELECT min(trade_date) FROM prices WHERE symbol = 'VLX'), true) THEN 'no_trading_day'
+    WHEN shifted_at < TIMESTAMP '2015-06-16 00:00:00' THEN 'before_start'
+    ELSE 'labelled' END AS outcome
+  FROM numbered
+),
+names AS (
+  SELECT unnest(['bad_time', 'duplicate', 'full_text_only', 'no_text', 'mention_colon', 'no_trading_day',
+                 'before_start', 'labelled']) AS outcome
+)
+SELECT y.archive_year, n.outcome, count(o.outcome) AS rows
+FROM (SELECT DISTINCT archive_year FROM post_archive) y CROSS JOIN names n
+LEFT JOIN outcomes o ON o.archive_year = y.archive_year AND o.outcome = n.outcome
+GROUP BY 1, 2"""
+
 POST_LABELS_BY_SYMBOL_SQL = "WITH" + _LABELLED + r""",
 ks AS (SELECT k.post_id, k.ny_date, k.shifted_at, s.symbol
        FROM kept k, (SELECT DISTINCT symbol FROM day_labels) s)
@@ -259,28 +294,22 @@ thr AS (
   FROM model_scores s JOIN totals USING (model) GROUP BY 1, 2
 ),
 cum AS (
-  SELECT model, threshold,
-         sum(neg) OVER (PARTITION BY model ORDER BY threshold DESC) AS fp,
-         sum(pos) OVER (PARTITION BY model ORDER BY threshold DESC) AS tp
-  FROM thr
+  SELECT model, threshold, pos, neg,
+         sum(neg) OVER w AS fp, sum(pos) OVER w AS tp,
+         lag(threshold) OVER w IS NULL AS is_first,
+         lead(pos) OVER w AS next_pos, lead(neg) OVER w AS next_neg
+  FROM thr WINDOW w AS (PARTITION BY model ORDER BY threshold DESC)
 ),
 pts AS (
-  SELECT model, NULL::DOUBLE AS threshold, 0 AS fp, 0 AS tp, 0 AS ord FROM totals
+  SELECT model, NULL::DOUBLE AS threshold, 0 AS fp, 0 AS tp FROM totals
   UNION ALL
-  SELECT model, threshold, fp, tp,
-         row_number() OVER (PARTITION BY model ORDER BY threshold DESC) AS ord FROM cum
-),
-nb AS (
-  SELECT *, lag(fp) OVER w AS pfp, lag(tp) OVER w AS ptp, lead(fp) OVER w AS nfp, lead(tp) OVER w AS ntp
-  FROM pts WINDOW w AS (PARTITION BY model ORDER BY ord)
-),
-kept AS (
-  SELECT * FROM nb
-  WHERE pfp IS NULL OR nfp IS NULL OR NOT (fp - pfp = nfp - fp AND tp - ptp = ntp - tp)
+  SELECT model, threshold, fp, tp FROM cum
+  WHERE is_first OR next_pos IS NULL OR pos <> next_pos OR neg <> next_neg
 )
-SELECT k.model, CAST(row_number() OVER (PARTITION BY k.model ORDER BY ord) - 1 AS INTEGER) AS point,
+SELECT k.model,
+       CAST(row_number() OVER (PARTITION BY k.model ORDER BY threshold DESC NULLS FIRST) - 1 AS INTEGER) AS point,
        k.threshold, k.fp / t.N AS fpr, k.tp / t.P AS tpr
-FROM kept k JOIN totals t USING (model)"""
+FROM pts k JOIN totals t USING (model)"""
 
 ENSEMBLE_WEIGHTS_SQL = r"""
 WITH acc AS (

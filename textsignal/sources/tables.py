@@ -6,9 +6,13 @@ field a year lacks reads as null instead of changing the table's shape.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+OPEN_FILES = 16     # files looked into at the same time to tell their form
+
 # The archive columns the jobs use. Nested fields are read only by the
 # profiling job; every other job prunes them at the scan.
 POST_ARCHIVE_SCHEMA = T.StructType([
@@ -65,17 +69,63 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_post_archive(spark: SparkSession, paths: str | list[str],
                       fmt: str = "parquet") -> DataFrame:
-    """Read post archive files (Parquet, or JSON arrays / JSON Lines).
+    """Read post archive files: one file, several yearly files or a folder.
 
-    ``paths`` may name one file, several yearly files or a folder. JSON
-    archives exported as one array per file are read with ``multiLine``.
+    ``fmt`` is ``parquet`` or ``json``. JSON files may hold one array of posts
+    or one post per line, side by side (see ``read_json_archives``).
     """
-    reader = spark.read.schema(POST_ARCHIVE_SCHEMA)
     if fmt == "json":
-        reader = reader.option("multiLine", True)
-    elif fmt == "jsonl":
-        fmt = "json"
-    return reader.format(fmt).load(paths)
+        return read_json_archives(spark, [paths] if isinstance(paths, str) else paths)
+    return spark.read.schema(POST_ARCHIVE_SCHEMA).format(fmt).load(paths)
+
+
+def read_json_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Posts from JSON exports whose form and fields differ from file to file.
+
+    A file whose first character is ``[`` holds one array of posts; any other
+    has one post per line. Both may be compressed. A field that a file lacks
+    is null, fields the schema doesn't name are ignored, and a post that isn't valid JSON
+    becomes a row of nulls, which ingest sets aside for its missing time.
+    Lines are split over many tasks. An array can't be: one task reads it, so
+    very large exports belong in several files or in lines.
+    """
+    arrays, lines = json_files(spark, paths)
+    reader = spark.read.schema(POST_ARCHIVE_SCHEMA)
+    posts = reader.option("multiLine", False).json(lines) if lines else None
+    if arrays:
+        whole = reader.option("multiLine", True).json(arrays)
+        posts = whole if posts is None else posts.unionByName(whole)
+    return spark.createDataFrame([], POST_ARCHIVE_SCHEMA) if posts is None else posts
+
+
+def json_files(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str]]:
+    """The files below ``paths`` that hold an array, and those that hold lines; empty files are neither."""
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
+    files = []
+    for path in paths:
+        folder = hadoop.fs.Path(path)
+        found = folder.getFileSystem(conf).listFiles(folder, True)
+        while found.hasNext():
+            file = found.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                files.append(file)
+
+    def first_character(file) -> str:
+        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        stream = codec.createInputStream(stream) if codec is not None else stream
+        try:
+            # White space and a byte order mark may come first.
+            while (byte := stream.read()) in (9, 10, 13, 32, 0xEF, 0xBB, 0xBF):
+                pass
+            return chr(byte) if byte >= 0 else ""
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
+        first = list(pool.map(first_character, files))
+    names = [(f.toString(), c) for f, c in zip(files, first)]
+    return [n for n, c in names if c == "["], [n for n, c in names if c not in ("[", "")]
 
 
 def read_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -97,14 +147,22 @@ def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class InputTables:
-    """The input tables of one data folder, read with fixed schemas."""
+    """The input tables of one data folder, read with fixed schemas.
+
+    The archive is the table ``post_archive.parquet`` or, where that is
+    missing, the JSON exports in the folder ``post_archive``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
     def post_archive(self) -> DataFrame:
-        return read_post_archive(self.spark, table_path(self.data_dir, "post_archive"))
+        table = table_path(self.data_dir, "post_archive")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(table)
+        if path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return read_post_archive(self.spark, table)
+        return read_post_archive(self.spark, f"{self.data_dir.rstrip('/')}/post_archive", "json")
 
     def price_history(self) -> DataFrame:
         return read_prices(self.spark, table_path(self.data_dir, "price_history"))
