@@ -170,6 +170,16 @@ class ClusterFeature:
         scaled.unpersist()
         return fitted, train_clusters
 
+    @classmethod
+    def from_table(cls, centres: DataFrame, layout: FeatureLayout) -> "ClusterFeature":
+        """A stored fit: one row per ``cluster`` and named ``feature``, a number set by the vocabulary size."""
+        place = {name: i for i, name in enumerate(layout.names)}
+        rows = centres.collect()
+        values = np.zeros((1 + max(r["cluster"] for r in rows), layout.width))
+        for r in rows:
+            values[r["cluster"], place[r["feature"]]] = r["value"]
+        return cls(values, float("nan"), (0,) * len(values))
+
     def nearest(self, posts: DataFrame, layout: FeatureLayout) -> DataFrame:
         """Cluster of the centre nearest to each post's unscaled features."""
         norms = (self.centres ** 2).sum(axis=1)

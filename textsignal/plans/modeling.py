@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,18 +27,19 @@ from textsignal.plans.study import Study
 from textsignal.sources.sinks import try_read
 
 RANK_GRID = tuple(range(80, 121, 4))
+NO_LIMIT = 2**31 - 1    # steps of a fit that ends when it has converged
 
 METRIC_ORDER = ("accuracy", "roc_auc", "precision_0", "recall_0", "f1_0", "support_0",
                 "precision_1", "recall_1", "f1_1", "support_1", "macro_f1", "weighted_f1")
 
 
 def logistic(c: float, n: int, l1_ratio: float = 0.0, features: str = "features",
-             max_iter: int = 1000) -> LogisticRegression:
+             max_iter: int = NO_LIMIT) -> LogisticRegression:
     """Logistic regression minimising sum of log losses + penalty / c.
 
     MLlib minimises the mean log loss plus regParam times the penalty, so
     regParam = 1 / (c n) for n training rows; ``standardization`` is off
-    because features arrive already scaled.
+    because features arrive already scaled. It runs until it converges.
     """
     return LogisticRegression(featuresCol=features, labelCol="label", regParam=1.0 / (c * n),
                               elasticNetParam=l1_ratio, standardization=False, maxIter=max_iter,
@@ -263,8 +263,6 @@ def cluster_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SILHOUETTE_KS = tuple(range(2, 11))
-NO_LIMIT = 2**31 - 1
-
 
 def finished_kmeans(rows: DataFrame, k: int, seed: int, prediction: str):
     """K-means of the ``scaled`` column, iterated until its centres stay in place."""

@@ -393,22 +393,25 @@ parsed AS (
     THEN try_strptime(lower(substr(created_at, 5)), '%b %d %H:%M:%S +0000 %Y') END AS posted_at
   FROM post_archive
 ),
-firsts AS (
-  SELECT post_id, account_id, posted_at AS created_at, text FROM parsed
-  WHERE posted_at IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingested_at) = 1
-),""" + _DAY_LABELS + r""",
+prices AS (
+  SELECT DISTINCT symbol, trade_date, close FROM price_history
+  WHERE symbol = 'VLX' AND close IS NOT NULL AND NOT isnan(close)
+),
+vlx AS (
+  SELECT trade_date, CASE WHEN close - lag(close) OVER (ORDER BY trade_date) >= 0 THEN 1 ELSE 0 END AS label
+  FROM prices
+),
 kept AS (
-  SELECT *, created_at + INTERVAL 3 HOUR AS shifted_at,
-         CAST(timezone('America/New_York', timezone('UTC', created_at + INTERVAL 3 HOUR)) AS DATE) AS ny_date
-  FROM firsts
-  WHERE text IS NOT NULL AND NOT regexp_matches(text, '@[^\n]*:')
+  SELECT *, posted_at + INTERVAL 3 HOUR AS shifted_at,
+         CAST(timezone('America/New_York', timezone('UTC', posted_at + INTERVAL 3 HOUR)) AS DATE) AS ny_date
+  FROM parsed
+  WHERE posted_at IS NOT NULL AND text IS NOT NULL AND NOT regexp_matches(text, '@[^\n]*:')
 ),
-vlx AS (SELECT trade_date, label FROM day_labels WHERE symbol = 'VLX'),
 labelled AS (
-  SELECT k.*, v.trade_date AS label_date, v.label
+  SELECT post_id, account_id, posted_at AS created_at, shifted_at, text, trade_date AS label_date, label
   FROM kept k ASOF JOIN vlx v ON k.ny_date >= v.trade_date
-  WHERE k.shifted_at >= TIMESTAMP '2015-06-16 00:00:00'
+  WHERE shifted_at >= TIMESTAMP '2015-06-16 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingested_at, posted_at, account_id, text) = 1
 )"""
 
 STREAMING_LABEL_POSTS_SQL = "WITH" + _STREAM_LABELLED + r"""
