@@ -10,7 +10,10 @@ language data comes from small lookup tables, passed in as literals.
 
 from __future__ import annotations
 
+import json
 import string
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,32 +29,31 @@ _APOSTROPHES = "’‘ʼ′"
 # shape of a contraction), or runs of anything else.
 _CONTRACTION_RUNS = r"[A-Za-z]+(?:'[A-Za-z]+)*|[^A-Za-z]+"
 
-# Tokenizer for short social posts, tried in order at each position: URLs,
-# numbers with inner separators (clock times, prices), the heart and common
-# face emoticons, @handles, #hashtags, words with inner apostrophes, dashes
-# or underscores, other word runs, dotted ellipses, and any other single
-# non-space character.
-TOKEN_PATTERN = "|".join([
-    r"(?U)https?://\S+",
-    r"[+\-]?\d+(?:[,/.:\-]\d+)+[+\-]?",
-    r"<3",
-    r"[<>]?[:;=8][\-o*']?[)\](\[dDpP/}{@|\\]",
-    r"[)\](\[dDpP/}{@|\\][\-o*']?[:;=8][<>]?",
-    r"@\w+",
-    r"#+\w+(?:['\-]\w+)*",
-    r"[^\W\d_](?:[^\W\d_]|['\-_])*[^\W\d_]",
-    r"\w+",
-    r"\.(?:\s*\.)+",
-    r"\S",
+# What counts as one token of a short post. The first that fits wins.
+TOKEN_PATTERN = "(?U)" + "|".join([
+    r"https?://\S+",                     # a link, to the next white space
+    r"[@#]\w+",                          # a handle or a topic
+    r"<3|[:;=]-?[()DP|/](?!\w)",         # a heart or a face
+    r"\d+(?:[.,:/]\d+)+\w*",             # a clock time, date or amount, with its unit: 8:00pm
+    r"\w+(?:['-]\w+)*",                 # a word or number, with what apostrophes and hyphens join
+    r"\.{2,}",                          # trailing off
+    r"\S",                              # any other sign by itself
 ])
 
 
-def _map_literal(mapping: dict[str, str]) -> Column:
-    if not mapping:
-        return F.create_map().cast("map<string,string>")
-    keys = sorted(mapping)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(mapping[k]) for k in keys]))
+def dictionary(mapping: dict[str, str] | dict[str, float], value_type: str = "string") -> Callable[[Column], Column]:
+    """A function that looks a string column up in ``mapping``; null where it isn't listed.
+
+    Spark searches a map from its start. The entries are therefore dealt by checksum into
+    maps of about four, so that a lookup costs the same for any size. They reach Spark as one JSON
+    constant, which the optimizer turns into the maps before any row is read.
+    """
+    n = max(1, len(mapping) // 4)
+    maps: list[dict] = [{} for _ in range(n)]
+    for key, value in mapping.items():
+        maps[zlib.crc32(key.encode()) % n][key] = value
+    table = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{value_type}>>")
+    return lambda word: F.try_element_at(F.get(table, (F.crc32(word.cast("binary")) % n).cast("int")), word)
 
 
 def fold_apostrophes(text: Column) -> Column:
@@ -66,11 +68,11 @@ def expand_contractions(text: Column, contractions: dict[str, str]) -> Column:
     to their expansions. Matching ignores case; an all-capital short form
     gets an all-capital expansion and a capitalised one a capitalised one.
     """
-    lookup = _map_literal(contractions)
+    lookup = dictionary(contractions)
     runs = F.regexp_extract_all(fold_apostrophes(text), F.lit(_CONTRACTION_RUNS), 0)
 
     def rewrite(run: Column) -> Column:
-        expanded = F.try_element_at(lookup, F.lower(run))
+        expanded = lookup(F.lower(run))
         first = F.substring(run, 1, 1)
         cased = (F.when(run == F.upper(run), F.upper(expanded))
                   .when(first == F.upper(first),
@@ -83,7 +85,7 @@ def expand_contractions(text: Column, contractions: dict[str, str]) -> Column:
 
 
 def tokenize(text: Column) -> Column:
-    """Split text into tokens, keeping URLs, handles, hashtags and emoticons whole."""
+    """Split text into tokens; links, handles, topics, faces, times and joined words stay whole."""
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
@@ -107,5 +109,5 @@ def remove_punctuation(tokens: Column, punctuation: str = PUNCTUATION) -> Column
 
 def lemmatize_tokens(tokens: Column, lemmas: dict[str, str]) -> Column:
     """Replace each token found in ``lemmas`` by its lemma; others pass through."""
-    lookup = _map_literal(lemmas)
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lookup, t), t))
+    lookup = dictionary(lemmas)
+    return F.transform(tokens, lambda t: F.coalesce(lookup(t), t))

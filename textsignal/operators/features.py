@@ -21,6 +21,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsignal.functions.text import dictionary
+
 # Numeric base features, in name order around the bag of words.
 BASE_BEFORE_WORDS = ("all_caps", "exclamations", "favorite_count", "hashtags", "is_quote_status",
                      "mentions", "retweet_count", "retweeted", "truncated")
@@ -114,8 +116,7 @@ def linear_score(weights: np.ndarray, layout: FeatureLayout) -> Column:
     """x . weights for a post, from its base columns and its token list.
 
     Evaluated JVM-side: base columns times constants plus a fold over the
-    tokens through a literal map of the vocabulary's weights (bounded by the
-    vocabulary size).
+    tokens that looks up their weights (as many as the vocabulary has terms).
     """
     names = layout.names
     total = F.lit(0.0)
@@ -124,10 +125,8 @@ def linear_score(weights: np.ndarray, layout: FeatureLayout) -> Column:
     off = layout.term_offset()
     terms = list(layout.terms)
     if terms:
-        table = F.map_from_arrays(F.array(*[F.lit(t) for t in terms]),
-                                  F.array(*[F.lit(float(weights[off + i])) for i in range(len(terms))]))
-        total = total + F.aggregate(
-            "tokens", F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at(table, t), F.lit(0.0)))
+        weight = dictionary({t: float(weights[off + i]) for i, t in enumerate(terms)}, "double")
+        total = total + F.aggregate("tokens", F.lit(0.0), lambda acc, t: acc + F.coalesce(weight(t), F.lit(0.0)))
     return total
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from textsignal.functions import text as tx
 
-# The largest lookup table turned into a literal. Language lookups are
-# dictionaries, not data; a larger one signals a wrong input table.
-MAX_LOOKUP_ROWS = 200_000
+# The largest lookup table that is sent along with the plan, some 100 MB. Language lookups are
+# dictionaries, not data: no language has more word forms than this in use.
+MAX_LOOKUP_ROWS = 4_000_000
 
 # Noun inflection rules of English morphology (WordNet's noun detachment
 # rules): an inflected ending and the ending of its base form.

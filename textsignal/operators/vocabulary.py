@@ -8,9 +8,9 @@ bound from their parameter or lookup table and are broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,45 +78,26 @@ def bag_of_words(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).cast("int").alias("n")))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["term"].value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"term": counters.index.astype(object), "n": counters.values.astype("int64")})
-
-
-def _reduce_summary(summary: DataFrame, capacity: int) -> DataFrame:
-    """Merge step of Misra-Gries summaries: keep counts above the (capacity+1)-th."""
-    w = Window.orderBy(F.col("n").desc(), F.col("term"))
-    ranked = summary.withColumn("_r", F.row_number().over(w))
-    cut = ranked.where(F.col("_r") == capacity + 1).select(F.col("n").alias("_cut"))
-    cut_value = cut.first()
-    if cut_value is None:
-        return summary
-    return (summary.where(F.col("n") > cut_value[0])
-                   .withColumn("n", F.col("n") - F.lit(cut_value[0])))
-
-
 def approx_term_frequency(tokens: DataFrame, report_share: float = 0.0009,
                           error_share: float = 0.0001) -> DataFrame:
-    """Frequent terms with under-estimated counts, in bounded memory per task.
-
-    Each task keeps a Misra-Gries summary of ``1 / error_share`` counters;
-    summaries are merged by summing per term and cutting at the
-    (capacity+1)-th largest count again. Every estimate lies in
-    ``[n - error_share * N, n]``; terms with an estimate of at least
-    ``report_share * N`` are reported. With the defaults every term with
-    n >= 0.001 N is reported and none with n < 0.0008 N is.
+    """Frequent terms with estimated counts, in bounded memory.
+
+    Spark's mergeable frequent-item sketches have a fixed size, whatever number of terms there is.
+    Every estimate lies in ``[n, n + error_share * N]``, where N is the number of tokens. Terms with an estimate of at
+    least ``report_share * N`` are reported: with the defaults every term
+    with n >= 0.0009 N, and none with n < 0.0008 N.
+
+    Sketches are merged in two levels, so that no task takes in those of all others.
     """
-    capacity = int(round(1 / error_share))
-    total = tokens.agg(F.count(F.lit(1))).first()[0]
-    partial = tokens.select("term").mapInPandas(
-        lambda it: _misra_gries(it, capacity), schema="term string, n long")
-    merged = partial.groupBy("term").agg(F.sum("n").alias("n"))
-    summary = _reduce_summary(merged, capacity)
-    return (summary.where(F.col("n") >= F.lit(report_share * total))
-                   .select("term", F.col("n").cast("long").alias("n_est")))
+    # A sketch with room for m items is off by at most 3.5 / m of all tokens.
+    size = math.ceil(3.5 / error_share)
+    groups = math.ceil(math.sqrt(tokens.rdd.getNumPartitions()))
+    some = (tokens.groupBy((F.spark_partition_id() % groups).alias("group"))
+            .agg(F.expr(f"approx_top_k_accumulate(term, {size})").alias("sketch"), F.count("*").alias("tokens")))
+    # Grouping by a constant gives no row, and so no result, for no tokens.
+    merged = some.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("tokens").alias("tokens"))
+    # No more terms than this can reach the share.
+    most = math.ceil(1 / (report_share - error_share))
+    found = merged.select("tokens", F.expr(f"explode(approx_top_k_estimate(sketch, {most}))").alias("t"))
+    return (found.where(F.col("t.count") >= F.lit(report_share) * F.col("tokens"))
+            .select(F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("n_est")))
