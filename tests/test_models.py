@@ -180,3 +180,24 @@ def test_sweep_fits_run_until_centres_stay(spark):
     nearest = np.abs(points[:, None] - centres).argmin(axis=1)
     assert centres == pytest.approx([points[nearest == i].mean() for i in range(10)], abs=1e-3)
     rows.unpersist()
+
+
+def test_components_equal_a_singular_value_decomposition(spark, sf_small):
+    from textsignal.plans import modeling
+    from textsignal.plans.modeling import ModelStudy
+    from textsignal.plans.study import Study
+    ms = ModelStudy(Study(spark, sf_small))
+    posts = ms.features().select("post_id", "split", "fold", "features").toPandas()
+    x = np.stack([v.toArray() for v in posts["features"]])
+    for holdout in (None, 2):
+        rows = x[(posts["split"] == "train") & (posts["fold"] != (-1 if holdout is None else holdout))]
+        spread = rows.std(axis=0)
+        scale = np.where(rows.max(axis=0) > rows.min(axis=0), spread, 1.0)
+        _, values, vectors = np.linalg.svd(rows / scale, full_matrices=False)
+        fitted = ms.svd(12, holdout)
+        assert np.allclose(fitted.singular_values, values[:12])
+        assert np.allclose(np.abs(x @ fitted.weights()), np.abs(x / scale @ vectors[:12].T), atol=1e-6)
+    got = {(r["post_id"], r["component"]): r["value"] for r in modeling.truncated_svd(spark, sf_small, k=4).collect()}
+    expected = x @ ms.svd(4).weights()
+    assert all(abs(got[i, c] - expected[n, c]) < 1e-8 for n, i in enumerate(posts["post_id"]) for c in range(4)
+               if (posts["post_id"] == i).sum() == 1)

@@ -2,10 +2,10 @@
 
 The right singular vectors of a tall matrix X (n posts by d features) are
 the eigenvectors of its Gramian X'X, a d-by-d matrix whose size does not
-depend on n. The Gramian is aggregated across the cluster by MLlib
-(``Correlation`` and ``Summarizer``, tree-aggregated on the JVM); only the
-d-by-d result reaches the driver, where ``numpy.linalg.eigh`` solves it.
-Projections run on the executors.
+depend on n. A post has few non-zero features, so its share of the Gramian is
+the products of their pairs. These are summed by an ordinary aggregation, which
+combines them in each task first; nobody but the driver ever holds a whole matrix, and it
+holds one, for ``numpy.linalg.eigh``. Projections run on the executors.
 
 Scaling divides by a per-feature factor, so the Gramian of scaled rows is
 ``D G D`` with D the diagonal of factors: one unscaled Gramian per row
@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,12 +34,6 @@ class Moments:
     sums: np.ndarray
     gram: np.ndarray
 
-    def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.n + other.n, self.sums + other.sums, self.gram + other.gram)
-
-    def __sub__(self, other: "Moments") -> "Moments":
-        return Moments(self.n - other.n, self.sums - other.sums, self.gram - other.gram)
-
     def population_std(self) -> np.ndarray:
         """Population deviation per feature, 1 for constant features."""
         if self.n == 0:
@@ -53,80 +46,33 @@ class Moments:
         return np.where(std > tiny, std, 1.0)
 
 
-def moments(df: DataFrame, features: str = "features") -> Moments:
-    """Gramian, sums and count of the feature vectors of ``df``.
+def pair_sums(posts: DataFrame, width: int, features: str = "features") -> DataFrame:
+    """Summed products of all feature pairs per ``fold``: the upper triangle, as ``i``, ``j`` and ``value``.
 
-    MLlib gives the Pearson correlation and the sample moments; the
-    uncentred Gramian is rebuilt as (n - 1) Cov + n mu mu'.
+    Each post gets one more feature, numbered ``width`` and always 1. Its
+    products are the column sums and the row count.
     """
-    stats = df.select(Summarizer.metrics("count", "mean", "variance")
-                      .summary(F.col(features)).alias("s")).first()["s"]
-    n = int(stats["count"]) if stats is not None else 0
-    if n == 0:
-        raise ValueError("cannot take moments of an empty row set")
-    mean = stats["mean"].toArray()
-    sd = np.sqrt(np.maximum(stats["variance"].toArray(), 0.0))
-    if n > 1:
-        corr = Correlation.corr(df, features).first()[0].toArray()
-        corr = np.nan_to_num(corr, nan=0.0)
-        cov = corr * np.outer(sd, sd)
-    else:
-        cov = np.zeros((len(mean), len(mean)))
-    gram = (n - 1) * cov + n * np.outer(mean, mean)
-    return Moments(n, mean * n, gram)
-
-
-def sparse_moments(posts: DataFrame, layout: FeatureLayout) -> Moments:
-    """Gramian, sums and count of the posts' feature rows, from their sparse entries.
-
-    Each post has a few non-zero features (its base counts and the
-    vocabulary words it uses). Every task forms the products of each row's
-    non-zero pairs and bins them into a width-by-width array with
-    ``bincount``; the per-task arrays are summed across the cluster.
-    """
-    from textsignal.operators.distributed import partition_sum
-
-    base_cols = list(layout.before) + list(BASE_AFTER_WORDS)
-    names = layout.names
-    base_idx = np.array([names.index(c) for c in base_cols])
-    off = layout.term_offset()
-    term_index = {t: off + i for i, t in enumerate(layout.terms)}
-    d = layout.width
-
-    def partial(batch: pd.DataFrame) -> np.ndarray:
-        base = batch[base_cols].to_numpy(dtype="float64")
-        pair_idx, pair_w = [], []
-        sums = np.zeros(d)
-        for r in range(len(batch)):
-            entries: dict[int, float] = {}
-            for j, v in zip(base_idx, base[r]):
-                if v != 0:
-                    entries[int(j)] = v
-            tokens = batch["tokens"].iat[r]
-            if tokens is not None:
-                for t in tokens:
-                    k = term_index.get(t)
-                    if k is not None:
-                        entries[k] = entries.get(k, 0.0) + 1.0
-            if not entries:
-                continue
-            ix = np.fromiter(entries.keys(), dtype=np.int64)
-            vals = np.fromiter(entries.values(), dtype="float64")
-            sums[ix] += vals
-            pair_idx.append((ix[:, None] * d + ix[None, :]).ravel())
-            pair_w.append(np.outer(vals, vals).ravel())
-        gram = np.zeros(d * d)
-        if pair_idx:
-            gram = np.bincount(np.concatenate(pair_idx), weights=np.concatenate(pair_w),
-                               minlength=d * d)
-        return np.concatenate([[len(batch)], sums, gram])
-
-    cols = posts.select("tokens", *[F.col(c).cast("double") for c in base_cols])
-    flat = partition_sum(cols, partial, (1 + d + d * d,))
-    n = int(round(flat[0]))
-    if n == 0:
+    plain = F.unwrap_udt(features)
+    every = F.sequence(F.lit(0), F.size(plain["values"]) - 1)
+    one = F.array(F.struct(F.lit(width).alias("i"), F.lit(1.0).alias("x")))
+    entries = F.filter(F.transform(F.coalesce(plain["indices"], every), lambda i, n: F.struct(
+        i.alias("i"), F.get(plain["values"], n).alias("x"))), lambda e: e["x"] != 0)
+    products = F.flatten(F.transform("entries", lambda a, n: F.transform(
+        F.slice("entries", n + 1, F.size("entries")), lambda b: F.struct(
+            a["i"].alias("i"), b["i"].alias("j"), (a["x"] * b["x"]).alias("value")))))
+    return (posts.select("fold", F.concat(entries, one).alias("entries"))
+            .select("fold", F.explode(products).alias("p")).groupBy("fold", "p.i", "p.j").agg(F.sum("p.value").alias("value")))
+
+
+def moments(sums: DataFrame, width: int) -> Moments:
+    """Moments from the pair sums of one or more folds."""
+    table = sums.groupBy("i", "j").agg(F.sum("value").alias("value")).toPandas()
+    if table.empty:
         raise ValueError("cannot take moments of an empty row set")
-    return Moments(n, flat[1:1 + d], flat[1 + d:].reshape(d, d))
+    whole = np.zeros((width + 1, width + 1))
+    whole[table["i"], table["j"]] = table["value"]
+    whole[table["j"], table["i"]] = table["value"]
+    return Moments(int(round(whole[width, width])), whole[width, :width].copy(), whole[:width, :width])
 
 
 @dataclass

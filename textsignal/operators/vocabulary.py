@@ -95,7 +95,7 @@ def approx_term_frequency(tokens: DataFrame, report_share: float = 0.0009,
     some = (tokens.groupBy((F.spark_partition_id() % groups).alias("group"))
             .agg(F.expr(f"approx_top_k_accumulate(term, {size})").alias("sketch"), F.count("*").alias("tokens")))
     # Grouping by a constant gives no row, and so no result, for no tokens.
-    merged = some.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("tokens").alias("tokens"))
+    merged = some.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("tokens").alias("tokens"))
     # No more terms than this can reach the share.
     most = math.ceil(1 / (report_share - error_share))
     found = merged.select("tokens", F.expr(f"explode(approx_top_k_estimate(sketch, {most}))").alias("t"))

@@ -22,7 +22,7 @@ from textsignal.operators import sampling, silhouette, summaries
 from textsignal.operators.features import (
     BASE_AFTER_WORDS, CLUSTER_COLUMNS, ClusterFeature, FeatureLayout, PopulationScaler,
     add_cluster_indicators, assemble, layout_for)
-from textsignal.operators.svd import Moments, SvdProjection, sparse_moments
+from textsignal.operators.svd import Moments, SvdProjection, moments, pair_sums
 from textsignal.plans.study import Study
 from textsignal.sources.sinks import try_read
 
@@ -63,7 +63,6 @@ class ModelStudy:
         self.store = study.store
         self.cluster_starts = cluster_starts
         self._layouts: dict[bool, FeatureLayout] = {}
-        self._moments: dict[int, Moments] | None = None
 
     # ---- frames -------------------------------------------------------
     def model_posts(self) -> DataFrame:
@@ -137,24 +136,11 @@ class ModelStudy:
         return self.store.get("model_input", build)
 
     # ---- moments and SVD -------------------------------------------------
-    def fold_moments(self) -> dict[int, Moments]:
-        """Gramian moments of each fold's training rows (one pass per fold)."""
-        if self._moments is None:
-            train = self.model_frame().where(F.col("split") == "train").cache()
-            folds = range(self.study.params.n_folds)
-            layout = self.layout(True)
-            self._moments = {f: sparse_moments(train.where(F.col("fold") == f), layout)
-                             for f in folds}
-            train.unpersist()
-        return self._moments
-
     def train_moments(self, holdout: int | None = None) -> Moments:
-        parts = self.fold_moments()
-        total = None
-        for f, m in parts.items():
-            if f != holdout:
-                total = m if total is None else total + m
-        return total
+        """Gramian moments of the training posts, without those of one fold if given."""
+        width = self.layout(True).width
+        sums = self.store.get("feature_pair_sums", lambda: pair_sums(self.train(), width))
+        return moments(sums if holdout is None else sums.where(F.col("fold") != holdout), width)
 
     def svd(self, k: int, holdout: int | None = None) -> SvdProjection:
         return SvdProjection.fit(self.train_moments(holdout), k)
