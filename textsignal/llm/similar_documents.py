@@ -11,8 +11,9 @@ that reason, further keys make up for it (see ``block_keys``), so no link is los
 
 Within a list not every pair is compared. A set is compared with the list's
 leader first; if they are linked, the leader's answers hold for it too, as
-far as groups are concerned. Only sets that are still in different groups are compared
-with each other, so thousands of copies take a few comparisons each.
+far as groups are concerned, so thousands of copies take a few comparisons each. Sets that are
+still in different groups then meet by the rarest shingles of those that remain
+(see ``pairs_by_rare_shingles``).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsignal.llm.components import connected_components
@@ -35,7 +36,6 @@ SHINGLE = 5
 PERCENT = 80
 GROWTH = 1.25       # from one band of set sizes to the next
 FEW_BLOCKS = 5      # sets with more blocks than this list only those of two or more shingles
-SMALL_SET = 40      # from this size on, sets must share two lists to be compared
 PAIRS_PER_ROW = 1   # comparisons per index row from which on another leader is tried first
 
 
@@ -160,11 +160,35 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def pairs_by_rare_shingles(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that can still be similar, from the rows of the open lists.
+
+    Order the shingles from the rarest on. Two similar sets then share one of their
+    first ``n - least overlap + 1`` shingles, since the others are fewer than the overlap. What texts of one origin don't share,
+    each one's own changes, comes first in this order. So copies that
+    differ too much have nothing in common there and never meet, however many there are.
+    """
+    open_sets = rest.select("set_id", "n", "group").distinct()
+    shingles = open_sets.join(sets, "set_id").select("set_id", "n", "group", F.explode("shingles").alias("shingle"))
+    counted = shingles.withColumn("held", F.count("*").over(Window.partitionBy("shingle")))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("held", "shingle"))
+    first = (counted.withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+             .where("held > 1"))
+    first = stored(first.select("shingle", "set_id", "n", "group", "place"), "rare-shingles")
+    other = first.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("others"),
+                         F.col("place").alias("other_place"))
+    # From the first shared shingle on, both sets must have enough left for the least overlap.
+    overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    left = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("other_place")) + 1
+    return (first.join(other, "shingle").where((F.col("set_id") < F.col("b")) & (F.col("group") != F.col("others")) & (left >= overlap))
+            .select(F.col("set_id").alias("a"), "b").distinct())
+
+
 def set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets, from the index rows ``key``, ``set_id``, ``n``.
 
     Rounds with a leader per list go on while they shrink the number of pairs
-    left; then every pair of a list that still lies in two groups is compared.
+    left; the sets of lists that still hold several groups then meet by their rarest shingles.
     """
     fits = (F.greatest("n", "m") * percent <= F.least("n", "m") * 100) & (F.col("a") != F.col("b"))
     rows, links, groups, before = index.count(), None, None, None
@@ -196,15 +220,7 @@ def set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = new if links is None else links.unionAll(new)
         groups = stored(connected_components(links), "groups")
     if left:
-        one = apart.select("key", F.col("set_id").alias("a"), "n", F.col("group").alias("own"))
-        others = rest.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), "group", "main")
-        once = (F.col("group") == F.col("main")) | (F.col("a") < F.col("b"))
-        # Which of two sets is outside the main group can differ from list to list.
-        pairs = (one.join(others, "key").where((F.col("own") != F.col("group")) & once & fits)
-                 .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                 .agg(F.count("*").alias("lists"), F.min(F.least("n", "m")).alias("n"))
-                 .where((F.col("lists") > 1) | (F.col("n") < SMALL_SET)).select("a", "b"))
-        new = stored(linked(pairs, sets, percent), "links")
+        new = stored(linked(pairs_by_rare_shingles(rest, sets, percent), sets, percent), "links")
         links = new if links is None else links.unionAll(new)
     return links if links is not None else index.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
 
@@ -225,8 +241,10 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     index = stored(indexed(texts, size, percent), "sets")
     distinct = index.where("n > 0").dropDuplicates(["set_id"])
     keys = distinct.select(F.explode("keys").alias("key"), "set_id", "n")
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    shared = stored(keys.join(shared, "key", "left_semi"), "shared-keys")
+    # Minimum and maximum come from a window, so that the keys are shuffled once only.
+    holders = Window.partitionBy("key")
+    shared = keys.withColumns({"low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
+    shared = stored(shared.where("low < high").select("key", "set_id", "n"), "shared-keys")
 
     first = index.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id")).select(F.col("doc_id").alias("wanted"))
