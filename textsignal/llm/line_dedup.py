@@ -59,7 +59,8 @@ def texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Add the words of the lines at the given places."""
     by_doc = places.groupBy(F.col("at.doc_id").alias("of")).agg(
         F.collect_list(F.struct("at", "id")).alias("places"))
-    found = (docs.join(by_doc, F.col("doc_id").eqNullSafe(F.col("of")))
+    # The places grow with the documents, so they are never broadcast, however few they are at first.
+    found = (docs.join(by_doc.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")))
              .select("places", F.split("text", "\n").alias("lines"))
              .select(F.explode(F.transform("places", lambda p: F.struct(
                  p["at"].alias("at"), p["id"].alias("id"), F.get("lines", p["at"]["line_no"]).alias("line")))).alias("p")))
@@ -121,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     separate; earlier means a smaller (id, line number). Blank lines always
     stay, and lines of fewer than five words go only if they are equal: with so
     few words, one of them makes another line. All columns of ``docs`` come back, the text without its
-    repeated lines, plus ``n_lines_removed``. Null texts stay null. Rows that
+    repeated lines, plus ``n_lines_removed``, which replaces a column of that name. Null texts stay null. Rows that
     share an id count as one document, null ids too.
     """
     given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -131,16 +132,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = (distinct.select("at").join(near_earlier(candidates), "at", "left_anti")
             .groupBy(F.col("at.doc_id").alias("_kept_id")).agg(F.collect_list("at.line_no").alias("_kept")))
 
-    lines = F.split(F.col(text_col), "\n")
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    blank = F.filter(numbers, lambda i: is_blank(F.get("_lines", i)))
+    names = [c for c in docs.columns if c != "n_lines_removed"]
+    # Under a name of its own, whatever the other columns are called.
+    rows = docs.select(F.struct(*names).alias("row"), F.split(F.col(text_col), "\n").alias("lines"))
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    blank = F.filter(numbers, lambda i: is_blank(F.get("lines", i)))
     staying = F.array_sort(F.array_union(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
-    names = [c for c in docs.columns if c != text_col]
-    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left")
-            .withColumn("_lines", lines).withColumn("_staying", staying)
-            .select(*names, F.array_join(F.transform("_staying", lambda i: F.get("_lines", i)), "\n").alias(text_col),
-                    F.coalesce(F.size("_lines") - F.size("_staying"), F.lit(0)).cast("long").alias("n_lines_removed"))
-            .select(*docs.columns, "n_lines_removed"))
+    text = F.array_join(F.transform("staying", lambda i: F.get("lines", i)), "\n")
+    return (rows.join(kept.hint("merge"), F.col("row")[id_col].eqNullSafe(F.col("_kept_id")), "left")
+            .withColumn("staying", staying)
+            .select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in names],
+                    F.coalesce(F.size("lines") - F.size("staying"), F.lit(0)).cast("long").alias("n_lines_removed")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
