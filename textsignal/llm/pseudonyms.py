@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from textsignal.session import ship_package
 from textsignal.sources.tables import table_path
 
 ROUNDS = 8
+LONG = 64       # signs from which on a value isn't handled as one number; only tokens and addresses are that long
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
 
@@ -78,13 +80,30 @@ class Permutation:
         valid ones. ``x`` must be valid itself.
         """
         half = max(1, ((bound - 1).bit_length() + 1) // 2)
-        person = hashlib.blake2b(f"{kind}:{bound}".encode(), digest_size=16).digest()
+        person = hashlib.blake2b(f"{kind}:{bound:x}".encode(), digest_size=16).digest()
         while True:
             x = self._once(x, half, person, back)
             if x < bound and valid(x):
                 return x
 
 
+    def signs(self, places: list[int], sizes: list[int], kind: str, back: bool) -> list[int]:
+        """The image of a long sequence of signs, given as their ``places`` among ``sizes`` choices each.
+
+        The halves take turns: every sign of one moves on by an amount that
+        depends on the whole other half. So all signs change, at a cost in proportion to their number.
+        """
+        half, person = len(places) // 2, hashlib.sha256(f"{kind}:{sizes}".encode()).digest()
+        parts, limits = [places[:half], places[half:]], [sizes[:half], sizes[half:]]
+        for i in range(ROUNDS)[::-1 if back else 1]:
+            moved, other = parts[i % 2], parts[1 - i % 2]
+            seed = hashlib.blake2b(person + bytes([i]) + bytes(other), key=self.key).digest()
+            steps = hashlib.shake_256(seed).digest(4 * len(moved))
+            parts[i % 2] = [(p + (-1 if back else 1) * int.from_bytes(steps[4 * j:4 * j + 4], "big")) % size
+                            for j, (p, size) in enumerate(zip(moved, limits[i % 2]))]
+        return parts[0] + parts[1]
+
+
 def radix(sign: str) -> tuple[str, ...]:
     for signs in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"):
         if sign in signs:
@@ -96,6 +115,9 @@ def permuted(text: str, permute: Permutation, kind: str, back: bool, classes: Ca
              valid: Callable[[str], bool] = lambda _: True) -> str:
     """Permute a string among those with a sign of the same class at each place."""
     sets = [classes(c) for c in text]
+    if len(text) > LONG:
+        places = permute.signs([s.index(c) for s, c in zip(sets, text)], [len(s) for s in sets], kind, back)
+        return "".join(s[p] for s, p in zip(sets, places))
     bound, value = 1, 0
     for signs, c in zip(sets, text):
         bound, value = bound * len(signs), value * len(signs) + signs.index(c)
@@ -156,8 +178,18 @@ def pseudonym(kind: str, found: str, permute: Permutation, back: bool = False) -
             return None
         if not 0 <= day < DAYS:
             return None
-        new = FIRST_DAY + datetime.timedelta(permute(day, DAYS, "date", back=back))
-        return new.isoformat() if kind == "iso_date" else new.strftime(f"%d{found[-5]}%m{found[-5]}%Y")
+        if kind == "iso_date":
+            return (FIRST_DAY + datetime.timedelta(permute(day, DAYS, "date", back=back))).isoformat()
+        # A day or month in one digit stays so, or the way back would not know of it.
+        widths = [len(part) for part in re.split(r"[./]", found)[:2]]
+
+        def fits(x: int) -> bool:
+            date = FIRST_DAY + datetime.timedelta(x)
+            return (widths[0] == 2 or date.day < 10) and (widths[1] == 2 or date.month < 10)
+
+        short = "" if widths == [2, 2] else str(widths)
+        new = FIRST_DAY + datetime.timedelta(permute(day, DAYS, f"date{short}", fits, back))
+        return f"{new.day:0{widths[0]}}{found[-5]}{new.month:0{widths[1]}}{found[-5]}{new.year:04}"
     if kind == "ip_address":
         octets = [int(x) for x in found.split(".")]
         if max(octets) > 255:
@@ -241,7 +273,10 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their personal data replaced, under the key that the session names.
 
-    Set ``spark.textsignal.pseudonymKey`` to a secret of your own.
+    Set ``spark.textsignal.pseudonymKey`` to a secret of your own to undo the pseudonyms
+    or to get the same ones again. Where it is unset, a random key is drawn for this session and nobody can undo them.
     """
-    key = spark.conf.get("spark.textsignal.pseudonymKey", "textsignal")
+    if (key := spark.conf.get("spark.textsignal.pseudonymKey", None)) is None:
+        key = secrets.token_hex(32)
+        spark.conf.set("spark.textsignal.pseudonymKey", key)
     return pseudonymize(spark.read.parquet(table_path(data_dir, "documents")), key)
