@@ -56,3 +56,9 @@ def local_midnight(day: Column, zone: str = NEW_YORK) -> Column:
 def utc_hour(ts: Column) -> Column:
     """Start of the UTC hour holding an instant."""
     return F.date_trunc("hour", ts)
+
+
+def session_date(ts: Column, close_hour: int = 16, zone: str = NEW_YORK) -> Column:
+    """First date whose closing hour in ``zone`` isn't before an instant."""
+    just_over = F.make_dt_interval(hours=F.lit(close_hour), secs=F.lit(0.000001))
+    return F.date_add(F.to_date(F.from_utc_timestamp(ts, zone) - just_over), 1)

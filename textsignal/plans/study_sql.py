@@ -55,8 +55,7 @@ labelled AS (
 
 # Style counts: a match of \b[A-Z]+\b is a maximal run of word characters
 # made only of A-Z; likewise for words with A-Za-z.
-_STYLED = _LABELLED + r""",
-styled AS (
+_STYLE_COUNTS = r"""
   SELECT *,
     CAST(len(list_filter(regexp_split_to_array(text, '[^\p{L}\p{N}\p{M}\p{Pc}]+'),
                          lambda x: regexp_full_match(x, '[A-Z]+'))) AS INTEGER) AS all_caps,
@@ -65,8 +64,9 @@ styled AS (
     CAST(len(regexp_extract_all(text, '@[^\t\n\x0B\f\r\x{85}\pZ]')) AS INTEGER) AS mentions,
     CAST(len(list_filter(regexp_split_to_array(text, '[^\p{L}\p{N}\p{M}\p{Pc}]+'),
                          lambda x: regexp_full_match(x, '[A-Za-z]+'))) AS INTEGER) AS words
-  FROM labelled
-)"""
+"""
+
+_STYLED = _LABELLED + ", styled AS (" + _STYLE_COUNTS + "FROM labelled)"
 
 INGEST_POST_ARCHIVES_SQL = "WITH" + _CLEAN_POSTS + r"""
 SELECT post_id, account_id, created_at, text, truncated, is_quote_status, retweeted,
@@ -453,3 +453,87 @@ on_time AS (
 )
 SELECT account_id, date_trunc('hour', created) AS hour_start, count(*) AS posts
 FROM on_time GROUP BY 1, 2"""
+
+LEAD_LAG_REPORT_SQL = "WITH" + _LABELLED + ", styled AS (" + _STYLE_COUNTS + "FROM kept)" + r""",
+days AS (
+  SELECT symbol, trade_date, change, row_number() OVER w AS n, lead(trade_date) OVER w - trade_date AS length
+  FROM day_labels WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+by_symbol AS (
+  SELECT s.*, y.symbol FROM styled s, (SELECT DISTINCT symbol FROM day_labels) y
+  WHERE s.shifted_at >= TIMESTAMP '2015-06-16 00:00:00'
+),
+sums AS (
+  SELECT b.symbol, d.trade_date, count(*) AS posts, sum(all_caps) AS all_caps, sum(exclamations) AS exclamations,
+         sum(hashtags) AS hashtags, sum(mentions) AS mentions
+  FROM by_symbol b ASOF JOIN day_labels d ON b.symbol = d.symbol AND b.ny_date >= d.trade_date GROUP BY 1, 2
+),
+long AS (UNPIVOT sums ON posts, all_caps, exclamations, hashtags, mentions INTO NAME measure VALUE total),
+spine AS (
+  SELECT symbol, measure, min(trade_date) AS first_day, max(trade_date) AS last_day FROM long GROUP BY 1, 2
+),
+activity AS (
+  SELECT s.symbol, s.measure, d.n, coalesce(l.total, 0) / d.length AS value
+  FROM spine s JOIN days d ON d.symbol = s.symbol AND d.trade_date BETWEEN first_day AND last_day
+  LEFT JOIN long l ON l.symbol = s.symbol AND l.measure = s.measure AND l.trade_date = d.trade_date
+  WHERE d.length IS NOT NULL
+),
+pairs AS (
+  SELECT a.symbol, a.measure, g.lag, a.value, d.change
+  FROM activity a, (SELECT unnest(range(-5, 6)) AS lag) g, days d
+  WHERE d.symbol = a.symbol AND d.n = a.n + g.lag AND d.change IS NOT NULL
+)
+SELECT s.symbol, s.measure, CAST(g.lag AS INTEGER) AS lag, count(p.value) AS pairs,
+       CASE WHEN min(value) < max(value) AND min(change) < max(change) THEN corr(value, change) END AS correlation
+FROM spine s CROSS JOIN (SELECT unnest(range(-5, 6)) AS lag) g
+LEFT JOIN pairs p ON p.symbol = s.symbol AND p.measure = s.measure AND p.lag = g.lag
+GROUP BY 1, 2, 3"""
+
+SIGNAL_BACKTEST_SQL = "WITH" + _CLEAN_POSTS + "," + _DAY_LABELS + r""",
+sessions AS (
+  SELECT trade_date, timezone('UTC', timezone('America/New_York', trade_date + INTERVAL 16 HOUR)) AS closes_at,
+         lead(change) OVER (ORDER BY trade_date) AS change, lead(label) OVER (ORDER BY trade_date) AS label
+  FROM day_labels WHERE symbol = 'VLX'
+),
+calls AS (
+  SELECT model, trade_date, any_value(change) AS change, any_value(d.label) AS label,
+         avg(score) > 0.500000001 AS is_up
+  FROM model_scores s JOIN clean c USING (post_id) ASOF JOIN sessions d ON c.created_at <= d.closes_at
+  GROUP BY 1, 2 HAVING any_value(change) IS NOT NULL
+),
+gains AS (
+  SELECT *, CASE WHEN is_up THEN change ELSE -change END AS gain,
+         sum(CASE WHEN is_up THEN change ELSE -change END) OVER (PARTITION BY model ORDER BY trade_date) AS total
+  FROM calls
+),
+drops AS (SELECT *, greatest(max(total) OVER (PARTITION BY model ORDER BY trade_date), 0) - total AS fall FROM gains)
+SELECT model, count(*) AS calls, count(*) FILTER (is_up = (label = 1)) AS hits, sum(gain) AS points,
+       sum(change) AS hold_points, max(fall) AS drawdown
+FROM drops GROUP BY model"""
+
+# The least-squares rising fit by its min-max formula: the largest, over all starts at or below
+# a score, of the smallest share of ones from there to any end at or above it.
+SCORE_CALIBRATION_SQL = r"""
+WITH counts AS (
+  SELECT model, score, count(*) AS n, sum(label) AS ones,
+         row_number() OVER (PARTITION BY model ORDER BY score) AS i FROM model_scores GROUP BY 1, 2
+),
+sums AS (
+  SELECT *, sum(n) OVER w AS all_n, sum(ones) OVER w AS all_ones
+  FROM counts WINDOW w AS (PARTITION BY model ORDER BY i)
+),
+shares AS (
+  SELECT a.model, a.i AS low, b.i AS high,
+         (b.all_ones - a.all_ones + a.ones) / (b.all_n - a.all_n + a.n) AS share
+  FROM sums a JOIN sums b ON a.model = b.model AND a.i <= b.i
+),
+least AS (
+  SELECT model, low, high, min(share) OVER (PARTITION BY model, low ORDER BY high DESC) AS share FROM shares
+),
+fitted AS (
+  SELECT model, high AS i, max(share) OVER (PARTITION BY model, high ORDER BY low) AS share, low FROM least
+)
+SELECT c.model, min(score) AS score_from, max(score) AS score_to, CAST(sum(n) AS BIGINT) AS posts,
+       sum(n * score) / sum(n) AS mean_score, f.share AS probability
+FROM counts c JOIN fitted f ON f.model = c.model AND f.i = c.i AND f.low = c.i
+GROUP BY c.model, f.share"""
