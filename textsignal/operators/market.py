@@ -58,9 +58,10 @@ def lead_lag(activity: DataFrame, day_labels: DataFrame, lags: Iterable[int] = L
     pairs = values.withColumn("at", F.col("n") + F.col("lag")).join(later, ["symbol", "at"], "left")
     both = F.col("value").isNotNull() & F.col("change").isNotNull()
     x, y = F.when(both, F.col("value")), F.when(both, F.col("change"))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return pairs.groupBy("symbol", "measure", "lag").agg(
-        F.count(x).alias("pairs"),
-        F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.corr(x, y)).alias("correlation"))
+        F.count(x).alias("pairs"), F.when(varies, correlation).alias("correlation"))
 
 
 def backtest(scores: DataFrame, posts: DataFrame, days: DataFrame) -> DataFrame:
