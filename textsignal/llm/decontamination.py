@@ -21,12 +21,13 @@ from textsignal.llm.words import GRAM, LOWER, PUNCTUATION, Words, mixed, powers,
 from textsignal.session import ship_package
 from textsignal.sources.tables import table_path
 
-# 1: the word counts, 0: it may differ.
-MASKS = ("1110111", "11011011", "1100101011")
+# 1: the word counts, 0: it may differ. Whichever fifth of 7 to 15 words is replaced, one of these masks still fits.
+MASKS = ("11111", "110111", "1101011", "1001111")
 OVERLAP = 13           # words an overlap must span; shorter benchmark items must be covered whole
 SAME_WORDS = 0.8       # share of them that must be the same
 LEAST_WORDS = 7        # items with fewer words are too common to prove a leak
 BLOCK_BYTES = 16_000_000
+HITS = 4_000_000
 
 FOUND = "doc_id long, item_id long, first_word long, n_words long, n_same long"
 
@@ -46,11 +47,12 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
 class SeedIndex:
     """Seeds of a block of benchmark items, sorted, with a bit table before them."""
 
-    def __init__(self, ids: list[int], texts: list[str], masks: tuple[str, ...]):
+    def __init__(self, ids: list[int], texts: list[str], masks: tuple[str, ...],
+                 least_words: int = LEAST_WORDS):
         words = split_words(pa.array(texts, pa.large_string()), PUNCTUATION, LOWER)
         self.masks, self.ids = masks, ids
         self.items = [words.hashes[words.of(i)] for i in range(len(ids))]
-        found = [(seeds(w, m), i) for i, w in enumerate(self.items) if len(w) >= LEAST_WORDS for m in masks]
+        found = [(seeds(w, m), i) for i, w in enumerate(self.items) if len(w) >= least_words for m in masks]
         self.keys = np.concatenate([k for k, _ in found] or [np.zeros(0, np.uint64)])
         self.item = np.concatenate([np.full(len(k), i) for k, i in found] or [np.zeros(0, int)])
         self.at = np.concatenate([np.arange(len(k)) for k, _ in found] or [np.zeros(0, int)])
@@ -61,51 +63,69 @@ class SeedIndex:
         self.seen[self.keys >> np.uint64(64 - self.bits)] = True
 
     def alignments(self, hashes: np.ndarray) -> np.ndarray:
-        """Rows (item, position of the item's first word) at which some seed agrees."""
-        out = [np.zeros((0, 2), np.int64)]
+        """Rows (item, position of the item's first word) at which some seed agrees, in that order.
+
+        Repetitive texts agree at far more pairs of positions than alignments, so hits are
+        gathered ``HITS`` at a time and reduced before the next ones follow.
+        """
+        found, offset = np.zeros(0, np.int64), 1 << 39
         for mask in self.masks:
             own = seeds(hashes, mask)
             at = np.flatnonzero(self.seen[own >> np.uint64(64 - self.bits)])
             low = np.searchsorted(self.keys, own[at], "left")
             n = np.searchsorted(self.keys, own[at], "right") - low
-            hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            out.append(np.stack([self.item[hit], np.repeat(at, n) - self.at[hit]], axis=1))
-        return np.unique(np.concatenate(out), axis=0)
+            at, low, n = at[n > 0], low[n > 0], n[n > 0]
+            ends = np.cumsum(n)
+            i = 0
+            while i < len(n):
+                until = max(i + 1, int(np.searchsorted(ends, ends[i] - n[i] + HITS, "right")))
+                some = n[i:until]
+                first = np.cumsum(some) - some
+                hit = np.repeat(low[i:until] - first, some) + np.arange(some.sum())
+                start = np.repeat(at[i:until], some) - self.at[hit]
+                found = np.union1d(found, (self.item[hit] << 40) + start + offset)
+                i = until
+        return np.stack([found >> 40, (found & ((1 << 40) - 1)) - offset], axis=1)
 
 
 def longest_overlap(same: np.ndarray, need: int, share: float) -> tuple[int, int, int] | None:
     """The longest stretch of at least ``need`` positions of which ``share`` are true.
 
-    Returns (start, length, number true), or None. A stretch begins and ends
-    with a true position.
+    Returns (start, length, number true) of the stretch without the false positions at its
+    ends, or None.
     """
-    true = np.flatnonzero(same)
-    if len(true) < math.ceil(need * share):
+    if np.count_nonzero(same) < math.ceil(need * share - 1e-9):
+        return None
+    # A stretch qualifies if its surplus, true - share * length, isn't negative: the surplus up
+    # to its end is at least that up to its start. The earliest such start is the best one.
+    surplus = np.concatenate([[0.0], np.cumsum(same - share)])
+    starts = np.searchsorted(-np.minimum.accumulate(surplus), -(surplus + 1e-9), "left")
+    lengths = np.arange(len(surplus)) - starts
+    end = int(np.argmax(lengths))
+    if lengths[end] < need:
         return None
-    # A stretch from i to j qualifies if its surplus, true - share * length, isn't negative.
-    begin = np.arange(len(true)) - share * true
-    end = np.arange(1, len(true) + 1) - share * (true + 1)
-    lowest = np.minimum.accumulate(begin)
-    best = None
-    for j in range(len(true)):
-        i = int(np.searchsorted(-lowest[:j + 1], -(end[j] + 1e-9), "left"))
-        length = int(true[j] - true[i] + 1) if i <= j else 0
-        if length >= need and (best is None or length > best[1]):
-            best = (int(true[i]), length, j - i + 1)
-    return best
+    true = starts[end] + np.flatnonzero(same[starts[end]:end])
+    return int(true[0]), int(true[-1] - true[0] + 1), len(true)
 
 
 def overlaps(words: Words, ids: list[int], index: SeedIndex, overlap: int, share: float) -> Iterator[tuple]:
     """The longest verified overlap of each document with each item that it shares a seed with."""
     # All documents of the slice are looked up at once; alignments across borders are cut below.
     borders, pairs = words.first, {}
-    for item, start in index.alignments(words.hashes):
-        passage = index.items[item]
-        low, high = max(start, 0), min(start + len(passage), len(words.hashes))
-        same = words.hashes[low:high] == passage[low - start:high - start]
-        for doc in range(np.searchsorted(borders, low, "right") - 1, np.searchsorted(borders, high, "left")):
+    rows = index.alignments(words.hashes)
+    lengths = np.array([len(passage) for passage in index.items], np.int64)[rows[:, 0]]
+    lows = np.maximum(rows[:, 1], 0)
+    highs = np.minimum(rows[:, 1] + lengths, len(words.hashes))
+    docs = np.searchsorted(borders, lows, "right") - 1, np.searchsorted(borders, highs, "left")
+    for item, start, low, high, first, last in zip(*map(np.ndarray.tolist, (*rows.T, lows, highs, *docs))):
+        passage, same = index.items[item], None
+        for doc in range(first, last):
             a, b = max(low, borders[doc]), min(high, borders[doc + 1])
-            found = a < b and longest_overlap(same[a - low:b - low], min(overlap, len(passage)), share)
+            if b - a <= pairs.get((doc, item), (0, 0))[1]:
+                continue    # can't be longer than what is known, as in texts that repeat one phrase
+            if same is None:
+                same = words.hashes[low:high] == passage[low - start:high - start]
+            found = longest_overlap(same[a - low:b - low], min(overlap, len(passage)), share)
             if found and found[1] > pairs.get((doc, item), (0, 0))[1]:
                 pairs[doc, item] = (a - borders[doc] + found[0], *found[1:])
     for (doc, item), found in pairs.items():
@@ -114,7 +134,7 @@ def overlaps(words: Words, ids: list[int], index: SeedIndex, overlap: int, share
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text", masks: tuple[str, ...] = MASKS,
-                            overlap: int = OVERLAP, share: float = SAME_WORDS,
+                            overlap: int = OVERLAP, share: float = SAME_WORDS, least_words: int = LEAST_WORDS,
                             block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents that contain a benchmark passage, with the words it takes up.
 
@@ -122,9 +142,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     document is reported with an item if, aligned at a shared seed, at least
     ``overlap`` words in a row (all words of shorter items) hold at least
     ``share`` equal ones. One row per such pair: ``doc_id``, ``item_id``,
-    ``first_word``, ``n_words`` of the longest overlap and ``n_same`` equal
-    words. Null and empty texts, and items of fewer than seven words, match
-    nothing; repeated rows are reported each.
+    ``first_word``, ``n_words`` of the longest overlap, from its first to its last
+    equal word, and ``n_same`` equal words. Null and empty texts, and items of fewer
+    than ``least_words`` words, match nothing; repeated rows are reported each.
 
     The benchmark is sent to the executors in blocks of about ``block_bytes``,
     each of which passes over the documents once, so its size has no limit.
@@ -138,7 +158,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     def search(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)) == block).collect()
         index = docs.sparkSession.sparkContext.broadcast(
-            SeedIndex([r["doc_id"] for r in rows], [r["text"] for r in rows], masks))
+            SeedIndex([r["doc_id"] for r in rows], [r["text"] for r in rows], masks, least_words))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = [part.split()[0] for part in FOUND.split(", ")]
