@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from textsignal.operators import market
+from textsignal.operators import evaluation, market
 from textsignal.operators.calibration import calibration_table
 from textsignal.operators.placebo import dealt_labels, placebo_test
 from textsignal.plans.modeling import logistic
@@ -88,3 +88,18 @@ def test_placebo_runs_keep_days_whole(spark):
 def test_leading_terms_are_frequent_and_telling():
     weights = np.array([[30.0, 30.0], [40.0, 1.0], [1.0, 30.0], [2.0, 2.0]])
     assert leading_terms(weights, ["the", "ship", "court", "rare"], 1) == [["ship"], ["court"]]
+
+
+def test_binned_area_is_close_wherever_scores_crowd(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(6000):
+        x = rng.random()
+        rows += [("crowded", int(rng.random() < x), x * 1e-5), ("ties", int(rng.random() < x), round(x, 1)),
+                 ("few_ups", int(x > 0.5 and i % 300 == 0), x ** 9),
+                 ("half_tied", int(rng.random() < x), max(x, 0.5)), ("one_label", 1, x)]
+    scores = spark.createDataFrame(rows, "model string, label int, score double")
+    exact = {r["model"]: r["auc"] for r in evaluation.roc_auc(scores).collect()}
+    binned = {r["model"]: r["auc_est"] for r in evaluation.roc_auc_binned(scores).collect()}
+    assert exact.keys() == binned.keys() and exact["one_label"] is binned["one_label"] is None
+    assert all(abs(exact[m] - binned[m]) < 0.005 for m in exact if m != "one_label")

@@ -114,14 +114,23 @@ def roc_auc(scores: DataFrame) -> DataFrame:
                                           F.col("_u") / (F.col("P") * F.col("N"))).alias("auc"))
 
 
-def roc_auc_binned(scores: DataFrame, bins: int = 10_000) -> DataFrame:
-    """ROC area per model from fixed-width score histograms on [0, 1].
+def roc_auc_binned(scores: DataFrame, doublings: int = 9) -> DataFrame:
+    """ROC area per model from score histograms whose bins hold about equally many rows.
 
-    Pairs in different bins are ordered exactly; pairs within a bin count
-    half, as ties. The histogram has at most ``bins`` rows per model, so its
-    ordering window stays bounded however many rows are scored.
+    Pairs in different bins are ordered exactly; pairs within a bin count half, as ties. The
+    bins' borders are 2^``doublings`` - 1 approximate quantiles of the model's own scores, each a bin by
+    itself, so a bin of several scores holds about one row in 2^``doublings``. Of the two classes one
+    has at least half of the rows, which bounds the error by about 2^-``doublings``, wherever the scores crowd.
     """
-    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    n = 2 ** doublings
+    borders = scores.groupBy("model").agg(
+        F.percentile_approx("score", [i / n for i in range(1, n)], 20 * n).alias("borders"))
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(doublings))])
+    # Binary search: how many borders lie below the score.
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("borders", at + step - 1) < F.col("score"), at + step).otherwise(at))
+    scores = scores.join(F.broadcast(borders), "model").withColumn("below", below)
+    b = 2 * F.col("below") + F.coalesce(F.get("borders", F.col("below")) == F.col("score"), F.lit(False)).cast("int")
     hist = scores.groupBy("model", b.alias("bin")).agg(
         F.sum(_is("label", 1)).alias("pos"), F.sum(_is("label", 0)).alias("neg"))
     w = Window.partitionBy("model").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
