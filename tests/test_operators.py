@@ -270,3 +270,15 @@ def test_posting_time_with_a_trailing_newline_is_rejected(spark):
     from textsignal.functions.time import parse_post_timestamp
     rows = spark.createDataFrame([("Tue Jun 16 21:30:00 +0000 2015",), ("Tue Jun 16 21:30:00 +0000 2015\n",)], "t string")
     assert [r[0] is None for r in rows.select(parse_post_timestamp(rows["t"])).collect()] == [False, True]
+
+
+def test_no_task_numbers_a_whole_large_group(spark):
+    posts = spark.range(400_000).select("id", F.lit(1).alias("label"), F.col("id").alias("k"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = ordered_positions(posts, ["label"], "k").groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("n"), F.sum(F.abs(F.col("position") - F.col("k") - 1)).alias("off")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(t["n"] for t in tasks) == 400_000 and all(t["off"] == 0 for t in tasks)
+    assert max(t["n"] for t in tasks) < 400_000
