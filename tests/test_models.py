@@ -201,3 +201,28 @@ def test_components_equal_a_singular_value_decomposition(spark, sf_small):
     expected = x @ ms.svd(4).weights()
     assert all(abs(got[i, c] - expected[n, c]) < 1e-8 for n, i in enumerate(posts["post_id"]) for c in range(4)
                if (posts["post_id"] == i).sum() == 1)
+
+
+def test_models_fitted_in_shared_passes_equal_single_fits(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from textsignal.operators import sharedfits
+    monkeypatch.setattr(sharedfits, "TOLERANCE", 1e-12)
+    rng = np.random.default_rng(8)
+    x = rng.poisson(1.0, (300, 4)) * np.array([1.0, 0.0, 5.0, 1.0])
+    y, fold = (x[:, 0] + rng.logistic(size=300) > 1).astype(int), np.arange(300) % 2
+    posts = spark.createDataFrame([(int(f), int(label), Vectors.dense(v) if i % 3 else Vectors.sparse(4, dict(enumerate(v))))
+                                   for i, (f, label, v) in enumerate(zip(fold, y, x))], ["fold", "label", "features"])
+    rows = sharedfits.sparse_rows(posts, 2 * F.col("fold") + F.col("label"))
+    seen = [x[fold == f] for f in (1, 0)]
+    spaces = [sharedfits.Space(np.ones(4), len(v), v.mean(axis=0), v.var(axis=0)) for v in seen]
+    passes, one_pass = [], sharedfits.summed_slopes
+    monkeypatch.setattr(sharedfits, "summed_slopes", lambda *a: passes.append(1) or one_pass(*a))
+    fitted = sharedfits.fit_together(rows, spaces, np.array([[-1, 0], [-1, 1], [0, -1], [1, -1]]))
+    assert len(passes) < 40
+    right, asked = sharedfits.right_answers(rows, fitted, np.array([[0, -1], [1, -1], [-1, 0], [-1, 1]]))
+    for f in (0, 1):
+        own = posts.where(F.col("fold") != f)
+        single = LogisticRegression(regParam=1 / own.count(), standardization=False, maxIter=1000, tol=1e-12).fit(own)
+        assert fitted[:, f] == pytest.approx([*single.coefficients.toArray(), single.intercept], abs=1e-3)
+        held = fold == f
+        assert asked[f] == held.sum() and right[f] == ((x[held] @ fitted[:-1, f] + fitted[-1, f] > 0) == y[held]).sum()
