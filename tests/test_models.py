@@ -1,12 +1,20 @@
 """Many-model fitting and clustering scores checked against brute-force versions."""
 
+import tempfile
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from textsignal.operators import boosting, elasticnet, samples, silhouette, trees
+from textsignal.operators import boosting, distributed, elasticnet, features, samples, silhouette, trees
+from textsignal.plans import modeling
+from textsignal.plans import study as plans_study
 from textsignal.plans.modeling import finished_kmeans
+from textsignal.plans.study import Study
+from textsignal.sources.sinks import TableStore
 
 
 def _brute_silhouette(x: np.ndarray, labels: np.ndarray) -> float:
@@ -226,3 +234,10 @@ def test_models_fitted_in_shared_passes_equal_single_fits(spark, monkeypatch):
         assert fitted[:, f] == pytest.approx([*single.coefficients.toArray(), single.intercept], abs=1e-3)
         held = fold == f
         assert asked[f] == held.sum() and right[f] == ((x[held] @ fitted[:-1, f] + fitted[-1, f] > 0) == y[held]).sum()
+
+
+def test_text_is_cleaned_in_parts_of_bounded_size(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(plans_study, "TEXT_TASK_ROWS", 100)
+    study = Study(spark, sf_small, work_dir=tempfile.mkdtemp(prefix="text-"))
+    per_file = study.post_tokens().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert per_file < 200 < study.split().count()
