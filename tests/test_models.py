@@ -241,3 +241,28 @@ def test_text_is_cleaned_in_parts_of_bounded_size(spark, sf_small, monkeypatch):
     study = Study(spark, sf_small, work_dir=tempfile.mkdtemp(prefix="text-"))
     per_file = study.post_tokens().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert per_file < 200 < study.split().count()
+
+
+@pytest.mark.parametrize("learner", ["LogisticRegression"])
+def test_fits_read_rows_in_parts_of_bounded_size(spark, monkeypatch, learner):
+    monkeypatch.setattr(distributed, "LEAST_TASK_ROWS", 100)
+    parts = []
+
+    class Watched(getattr(modeling, learner)):
+        def fit(self, rows, *args):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows, *args)
+
+    rows = [(i, i % 2, Vectors.dense([float(i % 2), float(i % 7)])) for i in range(400)]
+    posts = spark.createDataFrame(rows, ["post_id", "label", "features"]).coalesce(1)
+    if learner == "KMeans":
+        monkeypatch.setattr(features, learner, Watched)
+        fitted, clusters = features.ClusterFeature.fit(posts, features.PopulationScaler.fit(posts), starts=2)
+        assert clusters.count() == 400 and sum(fitted.sizes) == 400
+    else:
+        monkeypatch.setattr(modeling, learner, Watched)
+        study = SimpleNamespace(spark=spark, store=TableStore(spark, tempfile.mkdtemp(prefix="models-")))
+        ms = modeling.ModelStudy(study)
+        ms.train = lambda: posts
+        assert ms.baseline()[0].coefficients.size == 2
+    assert parts and min(parts) == 4
