@@ -243,7 +243,7 @@ def test_text_is_cleaned_in_parts_of_bounded_size(spark, sf_small, monkeypatch):
     assert per_file < 200 < study.split().count()
 
 
-@pytest.mark.parametrize("learner", ["LogisticRegression"])
+@pytest.mark.parametrize("learner", ["KMeans", "LogisticRegression"])
 def test_fits_read_rows_in_parts_of_bounded_size(spark, monkeypatch, learner):
     monkeypatch.setattr(distributed, "LEAST_TASK_ROWS", 100)
     parts = []
