@@ -266,3 +266,15 @@ def test_fits_read_rows_in_parts_of_bounded_size(spark, monkeypatch, learner):
         ms.train = lambda: posts
         assert ms.baseline()[0].coefficients.size == 2
     assert parts and min(parts) == 4
+
+
+def test_feature_weights_score_like_a_model_on_components(spark, sf_small):
+    ms = modeling.ModelStudy(Study(spark, sf_small))
+    weights, proj, layout = ms.svd_logistic(80), ms.svd(80), ms.layout(True)
+    train = proj.project_vector(ms.train(), layout, "components")
+    exact = modeling.logistic(1.0, train.count(), features="components").setTol(1e-10).fit(train)
+    want = {r["post_id"]: r["score"] for r in modeling.predictions_of(
+        exact, proj.project_vector(ms.test(), layout, "components"), "x").collect()}
+    test = ms.model_frame().where("split = 'test'")
+    got = {r["post_id"]: r["score"] for r in modeling.weighted_predictions(weights, layout, test, "x").collect()}
+    assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-3 for i in want)
