@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,8 +10,9 @@ from pyspark.ml.linalg import Vectors
 
 from textsignal.operators import evaluation, market
 from textsignal.operators.calibration import calibration_table
+from textsignal.operators.features import PopulationScaler
 from textsignal.operators.placebo import dealt_labels, placebo_test
-from textsignal.plans.modeling import logistic
+from textsignal.plans.modeling import logistic, predictions_of
 from textsignal.plans.signal_checks import leading_terms
 
 MONDAY = dt.date(2020, 3, 2)
@@ -103,3 +105,18 @@ def test_binned_area_is_close_wherever_scores_crowd(spark):
     binned = {r["model"]: r["auc_est"] for r in evaluation.roc_auc_binned(scores).collect()}
     assert exact.keys() == binned.keys() and exact["one_label"] is binned["one_label"] is None
     assert all(abs(exact[m] - binned[m]) < 0.005 for m in exact if m != "one_label")
+
+
+def test_placebo_runs_share_their_passes_and_match_a_single_fit(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, "test" if i % 3 == 0 else "train", MONDAY + dt.timedelta(i % 16), i % 16 % 2,
+             Vectors.dense([i % 2 + rng.normal(), rng.normal(), 1.0])) for i in range(480)]
+    posts = spark.createDataFrame(rows, ["post_id", "split", "label_date", "label", "features"])
+    # Only the penalty is taken from the learner: it has no fit.
+    got = placebo_test(posts, lambda n: SimpleNamespace(getRegParam=lambda: 1 / n), runs=3).where("run = 0").first()
+    train, test = posts.where("split = 'train'"), posts.where("split = 'test'")
+    scaler = PopulationScaler.fit(train)
+    model = logistic(1.0, scaler.count, features="scaled").setTol(1e-10).fit(scaler.transform(train))
+    scores = predictions_of(model, scaler.transform(test), "one")
+    assert got["roc_auc"] == pytest.approx(evaluation.roc_auc(scores).first()["auc"], abs=1e-4)
+    assert got["accuracy"] == pytest.approx(scores.where("label = prediction").count() / test.count(), abs=0.01)
