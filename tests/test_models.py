@@ -278,3 +278,14 @@ def test_feature_weights_score_like_a_model_on_components(spark, sf_small):
     test = ms.model_frame().where("split = 'test'")
     got = {r["post_id"]: r["score"] for r in modeling.weighted_predictions(weights, layout, test, "x").collect()}
     assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-3 for i in want)
+
+
+def test_smaller_trees_are_cut_from_a_whole_one():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 5)).round(1)
+    y, ranks = (x[:, 0] + rng.normal(size=600) > 0).astype(float), trees.value_ranks(x)
+    whole = trees.grow_tree(x, ranks, np.arange(600), y, entropy=True)
+    limits = [(2, 2), (100, 40), (6, 9), (100, 2)]
+    for (depth, least), cut in zip(limits, trees.cut_back(whole, x, limits)):
+        grown = trees.grow_tree(x, ranks, np.arange(600), y, depth, least, entropy=True)
+        assert (grown["value"][trees.leaves(grown, x)] == cut["value"][trees.leaves(cut, x)]).all()
