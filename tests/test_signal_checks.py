@@ -12,6 +12,7 @@ from textsignal.operators import evaluation, market
 from textsignal.operators.calibration import calibration_table
 from textsignal.operators.features import PopulationScaler
 from textsignal.operators.placebo import dealt_labels, placebo_test
+from textsignal.operators.topics import fit_topics, topic_shares
 from textsignal.plans.modeling import logistic, predictions_of
 from textsignal.plans.signal_checks import leading_terms
 
@@ -120,3 +121,14 @@ def test_placebo_runs_share_their_passes_and_match_a_single_fit(spark):
     scores = predictions_of(model, scaler.transform(test), "one")
     assert got["roc_auc"] == pytest.approx(evaluation.roc_auc(scores).first()["auc"], abs=1e-4)
     assert got["accuracy"] == pytest.approx(scores.where("label = prediction").count() / test.count(), abs=0.01)
+
+
+def test_topics_part_texts_with_different_words(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, i % 2, (5 * (i % 2) + np.unique(rng.integers(0, 5, 4))).tolist()) for i in range(400)]
+    texts = spark.createDataFrame([(i, g, index, [1.0] * len(index)) for i, g, index in rows],
+                                  "post_id long, group int, indices array<int>, values array<double>")
+    fitted = fit_topics(texts, 10, 2, 30, 1)
+    assert sorted(fitted[:5].sum(axis=0).round()) == [0, 1] and np.allclose(fitted.sum(axis=0), 1)
+    main = {(r["label"], int(np.argmax(r["shares"]))) for r in topic_shares(texts, fitted).collect()}
+    assert len(main) == 2
