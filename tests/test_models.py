@@ -265,7 +265,7 @@ def test_fits_read_rows_in_parts_of_bounded_size(spark, monkeypatch, learner):
         ms = modeling.ModelStudy(study)
         ms.train = lambda: posts
         assert ms.baseline()[0].coefficients.size == 2
-    assert parts and min(parts) == 4
+    assert parts and min(parts) == min(4, spark.sparkContext.defaultParallelism) > 1
 
 
 def test_feature_weights_score_like_a_model_on_components(spark, sf_small):
