@@ -4,8 +4,10 @@ import tempfile
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -76,6 +78,23 @@ def test_elastic_net_path_matches_single_fits(spark):
         assert held[g] == out.sum() and correct[g].tolist() == want.tolist()
 
 
+def test_elastic_nets_of_all_folds_are_fitted_on_all_posts(spark):
+    from textsignal.operators import sharedfits
+    rng = np.random.default_rng(6)
+    n = 45_000
+    x = rng.poisson(1.0, (n, 3)) * np.array([1.0, 2.0, 0.5])
+    y, fold = (x @ np.array([1.0, -0.4, 0.0]) - 0.5 + rng.logistic(size=n) > 0).astype(int), np.arange(n) % 2
+    posts = spark.createDataFrame(pd.DataFrame({"fold": fold, "label": y, "x": list(x)})).select(
+        "fold", "label", array_to_vector("x").alias("features"))
+    rows = sharedfits.sparse_rows(posts, 2 * F.col("fold") + F.col("label"))
+    projections = [rng.normal(size=(3, 2)) for _ in range(2)]
+    cs, ratios = [1e-4, 0.01, 100.0], [0.0, 0.5, 1.0]
+    fitted = elasticnet.fit_folds(rows, projections, cs, ratios, tol=1e-11)
+    for f, projection in enumerate(projections):
+        want = elasticnet.fit_path(x[fold != f] @ projection, y[fold != f], cs, ratios, tol=1e-11)
+        assert np.abs(fitted[f] - want).max() < 1e-4
+
+
 def test_elastic_net_converges_on_separable_rows():
     x = np.random.default_rng(5).normal(size=(40, 30))
     y = (x[:, 0] > 0).astype(int)
