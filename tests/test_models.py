@@ -48,6 +48,19 @@ def test_silhouette_matches_all_pairs(spark):
     assert got[1] == pytest.approx(_brute_silhouette(x, three), abs=1e-9)
 
 
+def test_silhouette_of_sparse_points_in_several_shares(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "MOST_TASK_ROWS", 100)
+    rng = np.random.default_rng(3)
+    # Three features that every point has, and eighty that few have.
+    x = np.column_stack([rng.normal(size=(300, 3)), rng.poisson(0.03, (300, 80)) * 1.7])
+    labels = np.column_stack([x[:, 0] > 0, (x[:, 1] > 0) + (x[:, 2] > 1).astype(int)]).astype(int)
+    rows = [(i, Vectors.sparse(83, np.flatnonzero(v), v[np.flatnonzero(v)]), labels[i].tolist()) for i, v in enumerate(x)]
+    points = spark.createDataFrame(rows, ["post_id", "x", "clusters"])
+    got = {r["clustering"]: r["silhouette"] for r in silhouette.silhouettes(points, [2, 3], block_rows=64).collect()}
+    for j in range(2):
+        assert got[j] == pytest.approx(_brute_silhouette(x, labels[:, j]), abs=1e-9)
+
+
 def test_elastic_net_path_matches_single_fits(spark):
     rng = np.random.default_rng(3)
     n, r = 300, 4
